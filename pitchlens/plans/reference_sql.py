@@ -1,27 +1,39 @@
-"""Reference SQL (DuckDB) stating what each archive query returns.
+"""Reference SQL (DuckDB) stating what each query returns.
 
-Each query's SQL is `sql/<query>.sql`; shared definitions (clean events,
-counters, headers, participants, scores, ratings, chemistry, profiles) are in
-`sql/common.sql` and spliced in where a query file says `{common}`. The SQL is
-an independent statement of the results, used to test the Spark queries.
+Archive queries keep their SQL in `plans/sql/`, live-feed queries in
+`streaming/sql/`, one `<query>.sql` file each. Shared definitions of each
+family are in that folder's `common.sql` and spliced in where a query file
+says `{common}`. The SQL is an independent statement of the results, used to
+test the Spark queries.
 """
 
 from __future__ import annotations
 
 import os
 
-_SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_ROOT = os.path.dirname(os.path.dirname(__file__))
+_SQL_DIRS = [os.path.join(_ROOT, "plans", "sql"), os.path.join(_ROOT, "streaming", "sql")]
+
+
+def _files() -> dict[str, str]:
+    out = {}
+    for d in _SQL_DIRS:
+        for f in os.listdir(d):
+            if f.endswith(".sql") and f != "common.sql":
+                out[f[:-4]] = d
+    return out
 
 
 def names() -> list[str]:
     """Queries that have reference SQL."""
-    return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql") and f != "common.sql")
+    return sorted(_files())
 
 
 def reference_sql(name: str) -> str:
     """The complete reference statement for query `name`."""
-    with open(os.path.join(_SQL_DIR, "common.sql")) as fh:
+    folder = _files()[name]
+    with open(os.path.join(folder, "common.sql")) as fh:
         common = fh.read()
-    with open(os.path.join(_SQL_DIR, f"{name}.sql")) as fh:
+    with open(os.path.join(folder, f"{name}.sql")) as fh:
         body = fh.read()
     return body.replace("{common}", common)
