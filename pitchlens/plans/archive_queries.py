@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchlens.operators import chemistry as CH
 from pitchlens.operators import counters as CT
 from pitchlens.operators import events as EV
+from pitchlens.operators import feed_assembly as FA
 from pitchlens.operators import headers as HD
 from pitchlens.operators import matches as MT
 from pitchlens.operators import profiles as PR
@@ -19,6 +20,7 @@ from pitchlens.operators import reports as RP
 from pitchlens.operators import running as RN
 from pitchlens.plans.archive import MatchArchive
 from pitchlens.sources import tables
+from pitchlens.sources.feed_sink import write_feed
 
 
 # -- loads ----------------------------------------------------------------------
@@ -295,3 +297,21 @@ def player_card(spark: SparkSession, base_dir: str) -> DataFrame:
 def team_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     a = MatchArchive(spark, base_dir)
     return RP.team_match_summary(a.rated_entries, a.match_ratings)
+
+
+# -- feed ---------------------------------------------------------------------------------------
+def feed_serialize(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = MatchArchive(spark, base_dir)
+    return FA.feed_serialize(a.events, a.matches)
+
+
+def feed_from_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assembles the ordered feed, writes it in the feed's table format and returns its line index."""
+    from pitchlens.plans.storage import fresh_dir
+
+    a = MatchArchive(spark, base_dir)
+    out = fresh_dir(spark, "feed")
+    FA.assemble_feed(a.events, a.matches).write.mode("overwrite").parquet(f"{out}/assembled")
+    stored = spark.read.parquet(f"{out}/assembled")
+    write_feed(stored, f"{out}/feed_lines")
+    return stored.select("feed_pos", "kind", "match_id", "event_uid", "header_seq")

@@ -115,7 +115,9 @@ class LiveFeedJob:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
-    def _read(self, name: str, below: int | None = None, upto: int | None = None) -> DataFrame | None:
+    def _read(
+        self, name: str, below: int | None = None, upto: int | None = None, keep_id: bool = False
+    ) -> DataFrame | None:
         """Numbered batch partitions of log `name` (not the flush), or None before any."""
         try:
             df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name, "*[0-9]"))
@@ -125,7 +127,7 @@ class LiveFeedJob:
             df = df.where(F.col("batch_id") < below)
         if upto is not None:
             df = df.where(F.col("batch_id") <= upto)
-        return df.drop("batch_id")
+        return df if keep_id else df.drop("batch_id")
 
     def _read_flush(self, name: str) -> DataFrame | None:
         if not self._flush_current():
@@ -136,12 +138,10 @@ class LiveFeedJob:
             return None
 
     def last_batch(self) -> int | None:
-        try:
-            log = self.spark.read.parquet(self.path("progress"))
-        except (AnalysisException, IllegalArgumentException):
+        log = self._read("progress", keep_id=True)
+        if log is None:
             return None
-        row = log.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()
-        return None if row is None else row[0]
+        return log.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()[0]
 
     def _flush_current(self) -> bool:
         try:
@@ -167,18 +167,8 @@ class LiveFeedJob:
 
     def _state_before(self, batch_id: int) -> DataFrame:
         """Profiles with cumulative side counters as of the last batch before `batch_id`."""
-        log = self._read("profiles", below=batch_id) if batch_id >= 0 else None
-        if log is None:
-            return self._initial_state()
-        try:
-            latest = (
-                self.spark.read.parquet(self.path("profiles"))
-                .where((F.col("batch_id") < batch_id) & (F.col("batch_id") >= 0))
-                .agg(F.max("batch_id"))
-                .first()[0]
-            )
-        except (AnalysisException, IllegalArgumentException):
-            latest = None
+        log = self._read("profiles", below=batch_id, keep_id=True)
+        latest = None if log is None else log.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()[0]
         if latest is None:
             return self._initial_state()
         return self.spark.read.parquet(self.path("profiles", latest))
@@ -434,7 +424,7 @@ class LiveFeedJob:
 
     def match_metrics(self) -> DataFrame:
         """Latest emitted totals per (match, player)."""
-        log = self.spark.read.parquet(self.path("match_metrics")).where(F.col("batch_id") >= 0)
+        log = self._read("match_metrics", keep_id=True).where(F.col("batch_id") >= 0)
         latest = log.groupBy("match_id", "player_id").agg(F.max("batch_id").alias("batch_id"))
         return log.join(latest, ["match_id", "player_id", "batch_id"]).select(*MATCH_METRIC_COLUMNS)
 
@@ -493,7 +483,7 @@ class LiveFeedJob:
         )
 
     def batch_progress(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("progress")).where(F.col("batch_id") >= 0)
+        return self._read("progress", keep_id=True).where(F.col("batch_id") >= 0)
 
 
 def roll_profiles(prev: DataFrame, totals: DataFrame, latest: DataFrame) -> DataFrame:
