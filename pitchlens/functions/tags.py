@@ -28,3 +28,13 @@ def tag_ids(tags: Column) -> Column:
 def has_tag(ids: Column, code: int) -> Column:
     """True when the (non-null) tag id array carries `code`."""
     return F.array_contains(ids, F.lit(code))
+
+
+def carries(tags: Column, code: int) -> Column:
+    """True when the raw tag objects carry `code`; false for null or empty tags.
+
+    Reads the id array with a field extraction rather than a lambda, so the
+    test stays in generated code (`array_contains` is null, not false, when a
+    null id is present and the code is not, hence the coalesce).
+    """
+    return F.coalesce(F.array_contains(tags["id"], F.lit(code)), F.lit(False))

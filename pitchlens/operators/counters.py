@@ -50,6 +50,8 @@ def counter_aggregates() -> list:
         F.count_if(F.col("f_pass")).alias("pass_events"),
         F.count_if(F.col("f_duel")).alias("duel_events"),
         F.count(F.lit(1)).alias("n_events"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     ]
     return aggs
 
@@ -59,15 +61,25 @@ def finish_counters(df: DataFrame) -> DataFrame:
     return df.withColumn("total_duels", F.col("duels_won") + F.col("duels_neutral") + F.col("duels_lost"))
 
 
-def match_player_counters(clean_events: DataFrame) -> DataFrame:
-    """All counters per (match_id, player_id) over clean events, in one aggregate.
+def match_player_counters(events: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """All counters per (match_id, player_id) over the given events, in one aggregate.
 
     Besides the counters it keeps `pass_events`, `duel_events` and `n_events`
-    (events of any type), which decide which keys each per-type view reports.
+    (events of any type), which decide which keys each per-type view reports,
+    and the key's `first_seq` and `last_seq`.
+
+    Flags are computed from the tags first, so repeated deliveries are
+    dropped on narrow rows of ids and booleans (a hash aggregate, de-duplicated
+    map-side before its shuffle) instead of on whole events. Copies of an
+    event share match and player, so de-duplicating on (match_id, player_id,
+    event_uid) is the same as on event_uid. Pass `deduplicate=False` for
+    events that are already one row per id.
     """
     flagged = with_counter_flags(
-        clean_events.select("match_id", "player_id", "event_id", "sub_event_id", "tags")
-    )
+        events.select("event_uid", "seq", "match_id", "player_id", "event_id", "sub_event_id", "tags")
+    ).drop("tags", "sub_event_id", "event_id")
+    if deduplicate:
+        flagged = flagged.dropDuplicates(["match_id", "player_id", "event_uid"])
     return finish_counters(flagged.groupBy("match_id", "player_id").agg(*counter_aggregates()))
 
 

@@ -31,6 +31,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_uid"])
 
 
+def rostered_events(events: DataFrame, players: DataFrame) -> DataFrame:
+    """Events (copies included) whose player is on the roster.
+
+    A semi-join: the roster is broadcast only when its estimated size is below
+    `spark.sql.autoBroadcastJoinThreshold`, otherwise Spark sort-merges.
+    """
+    roster = players.select("player_id").where(F.col("player_id").isNotNull())
+    return events.join(roster, "player_id", "left_semi").select(*events.columns)
+
+
 def known_player_events(events: DataFrame, players: DataFrame) -> DataFrame:
     """Clean events: one row per event by a rostered player.
 
@@ -41,8 +51,7 @@ def known_player_events(events: DataFrame, players: DataFrame) -> DataFrame:
     `spark.sql.autoBroadcastJoinThreshold`; above it Spark falls back to a
     sort-merge semi-join.
     """
-    roster = players.select("player_id").where(F.col("player_id").isNotNull())
-    return distinct_events(events.join(roster, "player_id", "left_semi")).select(*events.columns)
+    return distinct_events(rostered_events(events, players))
 
 
 def event_tags(events: DataFrame) -> DataFrame:
@@ -77,11 +86,10 @@ def with_counter_flags(events: DataFrame) -> DataFrame:
     kick with sub-event 35 is a penalty; a shot with 1801 is a goal with 101
     and otherwise on target; an own goal is type 102 or tag 102, once.
     """
-    ids = TG.tag_ids(F.col("tags"))
     t = F.col("event_id")
 
     def has(code: int):
-        return TG.has_tag(F.col("_ids"), code)
+        return TG.carries(F.col("tags"), code)
 
     is_pass, is_duel, is_kick, is_shot = (t == M.PASS), (t == M.DUEL), (t == M.FREE_KICK), (t == M.SHOT)
     key = is_pass & has(TG.KEY_PASS)
@@ -91,8 +99,7 @@ def with_counter_flags(events: DataFrame) -> DataFrame:
     won = is_duel & ~has(TG.DUEL_LOST) & ~has(TG.DUEL_NEUTRAL) & has(TG.DUEL_WON)
     penalty = is_kick & F.coalesce(F.col("sub_event_id") == M.PENALTY_SUB_EVENT, F.lit(False))
     return (
-        events.withColumn("_ids", ids)
-        .withColumn("f_pass", is_pass)
+        events.withColumn("f_pass", is_pass)
         .withColumn("f_key", key)
         .withColumn("f_acc_key", key & has(TG.ACCURATE))
         .withColumn("f_normal", normal)
@@ -110,5 +117,4 @@ def with_counter_flags(events: DataFrame) -> DataFrame:
         .withColumn("f_on_target", is_shot & has(TG.ACCURATE) & ~has(TG.GOAL))
         .withColumn("f_foul", t == M.FOUL)
         .withColumn("f_own_goal", (t == M.OWN_GOAL_EVENT) | has(TG.OWN_GOAL))
-        .drop("_ids")
     )

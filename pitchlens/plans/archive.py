@@ -18,7 +18,6 @@ from pitchlens.operators import chemistry as CH
 from pitchlens.operators import counters as CT
 from pitchlens.operators import events as EV
 from pitchlens.operators import headers as HD
-from pitchlens.operators import matches as MT
 from pitchlens.operators import profiles as PR
 from pitchlens.operators import ratings as RT
 from pitchlens.plans.storage import materialize
@@ -82,9 +81,31 @@ class MatchArchive:
     def clean_events(self) -> DataFrame:
         return EV.known_player_events(self.events, self.players)
 
+    @cached_property
+    def all_counters(self) -> DataFrame:
+        """Counters of every (match, player) in the events, unrostered ones included.
+
+        One pass over the events serves both the rostered counters and the
+        match starts (the smallest seq of any row of the match).
+        """
+        return CT.match_player_counters(self.events)
+
     @cached_property
     def counters(self) -> DataFrame:
-        return CT.match_player_counters(self.clean_events)
+        roster = self.players.select("player_id").where(F.col("player_id").isNotNull())
+        return self.all_counters.join(roster, "player_id", "left_semi")
+
+    @cached_property
+    def match_starts(self) -> DataFrame:
+        return self.all_counters.groupBy("match_id").agg(
+            F.min("first_seq").alias("match_seq"), F.max("last_seq").alias("last_seq")
+        )
+
+    def share_counters(self) -> None:
+        """Materialize the per-(match, player) counters once for several consumers."""
+        if not getattr(self, "_counters_shared", False):
+            self.all_counters = materialize(self.all_counters)
+            self._counters_shared = True
 
     # -- headers --------------------------------------------------------------
     @cached_property
@@ -98,8 +119,7 @@ class MatchArchive:
     @cached_property
     def rated_headers(self) -> DataFrame:
         """Valid headers of matches with at least one event row, with `match_seq`."""
-        starts = MT.match_starts(self.events).select("match_id", "match_seq")
-        return self.headers.join(starts, "match_id")
+        return self.headers.join(self.match_starts.select("match_id", "match_seq"), "match_id")
 
     @cached_property
     def rated_participants(self) -> DataFrame:
@@ -117,8 +137,11 @@ class MatchArchive:
     def match_ratings(self) -> DataFrame:
         """One row per rated participant with every counter, ratio, score and rating.
 
-        Materialized: chemistry, profiles and the reports all read it.
+        Materialized: chemistry, profiles and the reports all read it; the
+        counters it is built from are materialized first, as profiles read
+        them too.
         """
+        self.share_counters()
         scored = self.scores.select(*[c for c in MATCH_RATING_COLUMNS if c not in ("rating_before", "rating")])
         folded = RT.fold_ratings(scored, RT.start_ratings(self.players), "match_seq")
         return materialize(folded.select(*MATCH_RATING_COLUMNS, "match_no"))

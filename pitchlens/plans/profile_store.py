@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pitchlens.operators import profiles as PR
 from pitchlens.operators import ratings as RT
 from pitchlens.operators.counters import match_player_counters
-from pitchlens.operators.events import known_player_events
+from pitchlens.operators.events import rostered_events
 from pitchlens.plans.archive import MatchArchive
 
 _DUELS = ["duels_won", "duels_neutral", "total_duels"]
@@ -102,7 +102,7 @@ class ProfileStore:
         stored = self.current()
 
         events = archive.events.join(new, "match_id", "left_semi")
-        counters = match_player_counters(known_player_events(events, stored))
+        counters = match_player_counters(rostered_events(events, stored))
         totals = PR.career_totals(counters)
         duels = (
             self._duels(base)

@@ -28,6 +28,7 @@ def run_rating_job(spark: SparkSession, base_dir: str, out_dir: str, **options)
     table is written with mode overwrite, so rerunning the job is harmless.
     """
     archive = MatchArchive(spark, base_dir, **options)
+    archive.share_counters()
     paths = {name: os.path.join(out_dir, name) for name in ("match_ratings", "player_profiles", "pair_chemistry")}
 
     scored = archive.scores.select(*[c for c in MATCH_RATING_COLUMNS if c not in ("rating_before", "rating")])

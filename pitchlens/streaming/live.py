@@ -177,11 +177,22 @@ class LiveFeedJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of feed lines (the `foreachBatch` function)."""
         started = time.time()
-        parsed = FD.parse_feed(batch.select("seq", "value")).persist()
+        lines = batch.select("seq", "value")
+        cores = self.spark.sparkContext.defaultParallelism
+        if lines.rdd.getNumPartitions() < cores:
+            # A micro-batch read from few files would be parsed by few tasks.
+            lines = lines.repartition(cores)
+        parsed = FD.parse_feed(lines).persist()
         rejects = self._write("rejects", FD.feed_rejects(parsed), batch_id)
         headers = self._write("headers", FD.feed_headers(parsed), batch_id)
         events = self._write("events", FD.feed_events(parsed), batch_id)
-        n_lines = parsed.count()
+        line_stats = parsed.agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("kind") == FD.EVENT).alias("events"),
+            F.count_if(F.col("kind") == FD.HEADER).alias("headers"),
+            F.count_if(F.col("kind").isNull()).alias("rejects"),
+            F.max(F.when(F.col("kind") == FD.EVENT, F.col("seq"))).alias("max_seq"),
+        ).first()
         parsed.unpersist()
 
         first = self._write("first", self._first_deliveries(events, batch_id), batch_id)
@@ -196,18 +207,13 @@ class LiveFeedJob:
 
         stats = {
             "batch_id": batch_id,
-            "lines": n_lines,
-            "events": events.count(),
-            "headers": headers.count(),
-            "rejects": rejects.count(),
+            **line_stats.asDict(),
             "first_deliveries": first.count(),
             "counted_events": counted.count(),
             "metric_rows": metrics.count(),
             "matches_closed": closed.count(),
             "rating_rows": ratings.count(),
         }
-        max_seq = events.agg(F.max("seq")).first()[0]
-        stats["max_seq"] = max_seq
         stats["batch_seconds"] = time.time() - started
         self._write("progress", self.spark.createDataFrame([stats], _PROGRESS_SCHEMA), batch_id)
 
@@ -230,7 +236,8 @@ class LiveFeedJob:
         touched = counted.select("match_id", "player_id").distinct()
         history = self._read("first", upto=batch_id)
         rows = self._for_matches(history, touched).join(touched, ["match_id", "player_id"], "left_semi")
-        return CT.with_ratios(CT.match_player_counters(rows), self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
+        counters = CT.match_player_counters(rows, deduplicate=False)
+        return CT.with_ratios(counters, self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
 
     def _metric_updates(self, counted: DataFrame, prev: DataFrame) -> DataFrame:
         """Career pass accuracy, duel or free-kick effectiveness after each counted event."""
@@ -329,7 +336,9 @@ class LiveFeedJob:
         bound = F.coalesce(F.col("closed_by_seq"), F.lit(2**63 - 1))
         on_time = history.join(closed.select("match_id", "closed_by_seq"), "match_id").where(F.col("seq") < bound)
         rated_ids = on_time.select("match_id").distinct()
-        counters = CT.match_player_counters(on_time.join(self._roster(), "player_id", "left_semi"))
+        counters = CT.match_player_counters(
+            on_time.join(self._roster(), "player_id", "left_semi"), deduplicate=False
+        )
 
         if headers is None:
             hdr = self.spark.createDataFrame([], schemas.MATCHES)
@@ -355,7 +364,7 @@ class LiveFeedJob:
 
     def _roll_state(self, prev: DataFrame, counted: DataFrame, ratings: DataFrame) -> DataFrame:
         """Profiles (and side counters) after adding this batch's counted events and ratings."""
-        delta = CT.match_player_counters(counted)
+        delta = CT.match_player_counters(counted, deduplicate=False)
         totals = PR.career_totals(delta).join(
             delta.groupBy("player_id").agg(
                 *[F.sum(c).alias(c) for c in ("total_kicks", "effective_kicks", "penalties", "penalty_goals")]
