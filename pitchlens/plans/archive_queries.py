@@ -18,6 +18,7 @@ from pitchlens.operators import profiles as PR
 from pitchlens.operators import ratings as RT
 from pitchlens.operators import reports as RP
 from pitchlens.operators import running as RN
+from pitchlens.operators import standings as ST
 from pitchlens.plans.archive import MatchArchive
 from pitchlens.sources import tables
 from pitchlens.sources.feed_sink import write_feed
@@ -315,3 +316,18 @@ def feed_from_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/assembled")
     write_feed(stored, f"{out}/feed_lines")
     return stored.select("feed_pos", "kind", "match_id", "event_uid", "header_seq")
+
+
+# -- standings ------------------------------------------------------------------------------------
+def _rated_entries_with_side(a: MatchArchive) -> DataFrame:
+    return HD.team_entries(a.rated_headers).select("match_id", "team_id", "side")
+
+
+def match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = MatchArchive(spark, base_dir)
+    return ST.match_scores(_rated_entries_with_side(a), a.events)
+
+
+def season_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    a = MatchArchive(spark, base_dir)
+    return ST.season_table(ST.match_scores(_rated_entries_with_side(a), a.events), a.teams)

@@ -203,6 +203,7 @@ class LiveFeedJob:
 
         closed = self._write("closures", self._newly_closed(batch_id), batch_id)
         ratings = self._rate(closed, prev, upto=batch_id, name_id=batch_id)
+        rated_after = time.time() - started
         self._write("profiles", self._roll_state(prev, counted, ratings), batch_id)
 
         stats = {
@@ -214,6 +215,7 @@ class LiveFeedJob:
             "matches_closed": closed.count(),
             "rating_rows": ratings.count(),
         }
+        stats["rating_latency_seconds"] = rated_after
         stats["batch_seconds"] = time.time() - started
         self._write("progress", self.spark.createDataFrame([stats], _PROGRESS_SCHEMA), batch_id)
 
@@ -548,6 +550,7 @@ _PROGRESS_SCHEMA = T.StructType(
         T.StructField("matches_closed", T.LongType()),
         T.StructField("rating_rows", T.LongType()),
         T.StructField("max_seq", T.LongType()),
+        T.StructField("rating_latency_seconds", T.DoubleType()),
         T.StructField("batch_seconds", T.DoubleType()),
     ]
 )
