@@ -24,7 +24,11 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     trimmed = F.trim(F.col("value"))
     is_object = trimmed.startswith("{") & trimmed.endswith("}")
     r = F.from_json(F.col("value"), schemas.FEED_RECORD, {"mode": "PERMISSIVE"})
-    parsed = lines.select("seq", "value", F.when(is_object, r).alias("r"))
+    return classify(lines.select("seq", "value", F.when(is_object, r).alias("r")))
+
+
+def classify(parsed: DataFrame) -> DataFrame:
+    """Add `kind` to rows holding a parsed feed record `r`: event, header or null."""
     is_event = (
         F.col("r.eventId").isNotNull() & F.col("r.matchId").isNotNull() & F.col("r.playerId").isNotNull()
     )
