@@ -113,7 +113,7 @@ class LiveFeedJob:
         """Write `df` as the batch's partition of log `name` and read it back (lineage cut)."""
         target = self.path(name, batch_id)
         df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def _read(
         self, name: str, below: int | None = None, upto: int | None = None, keep_id: bool = False
@@ -202,7 +202,12 @@ class LiveFeedJob:
         self._write("metric_updates", self._metric_updates(counted, prev), batch_id)
 
         closed = self._write("closures", self._newly_closed(batch_id), batch_id)
-        ratings = self._rate(closed, prev, upto=batch_id, name_id=batch_id)
+        closed_ids = [r[0] for r in closed.select("match_id").collect()]
+        if closed_ids:
+            ratings = self._rate(closed, prev, upto=batch_id, name_id=batch_id)
+        else:
+            # Nothing closed: no rating partition is written, which reads as empty.
+            ratings = self.spark.createDataFrame([], _RATINGS_SCHEMA)
         rated_after = time.time() - started
         self._write("profiles", self._roll_state(prev, counted, ratings), batch_id)
 
@@ -212,7 +217,7 @@ class LiveFeedJob:
             "first_deliveries": first.count(),
             "counted_events": counted.count(),
             "metric_rows": metrics.count(),
-            "matches_closed": closed.count(),
+            "matches_closed": len(closed_ids),
             "rating_rows": ratings.count(),
         }
         stats["rating_latency_seconds"] = rated_after
@@ -420,12 +425,13 @@ class LiveFeedJob:
         self.flush()
 
     # -- results ---------------------------------------------------------------------------
-    def _with_flush(self, name: str) -> DataFrame | None:
+    def _with_flush(self, name: str, schema: T.StructType) -> DataFrame:
         logged = self._read(name)
         flushed = self._read_flush(name)
-        if logged is None:
-            return flushed
-        return logged if flushed is None else logged.unionByName(flushed)
+        parts = [df for df in (logged, flushed) if df is not None]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def feed_parse(self) -> DataFrame:
         return FD.parsed_view(self._read("events"), self._read("headers"))
@@ -466,10 +472,10 @@ class LiveFeedJob:
         )
 
     def match_ratings(self) -> DataFrame:
-        return self._with_flush("ratings").select(*RATING_COLUMNS)
+        return self._with_flush("ratings", _RATINGS_SCHEMA).select(*RATING_COLUMNS)
 
     def pair_chemistry(self) -> DataFrame:
-        steps = self._with_flush("chemistry_steps")
+        steps = self._with_flush("chemistry_steps", _STEPS_SCHEMA)
         summed = steps.groupBy("p1", "p2").agg(
             (F.lit(M.NEUTRAL) + F.sum("step")).alias("chemistry"),
             F.count(F.lit(1)).alias("shared_matches"),
@@ -514,6 +520,21 @@ def roll_profiles(prev: DataFrame, totals: DataFrame, latest: DataFrame) -> Data
     return profile.join(side, "player_id", "left").select(*schemas.PROFILE_COLUMNS, *SIDE_COUNTERS)
 
 
+_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.DoubleType() if c in ("pass_acc", "duel_eff", "fkick_eff", "shots_eff", "weight", "contrib", "perf", "rating_before", "rating") else T.LongType())
+        for c in RATING_COLUMNS
+    ]
+)
+_STEPS_SCHEMA = T.StructType(
+    [
+        T.StructField("match_id", T.LongType()),
+        T.StructField("p1", T.LongType()),
+        T.StructField("p2", T.LongType()),
+        T.StructField("relation", T.StringType()),
+        T.StructField("step", T.DoubleType()),
+    ]
+)
 _CLOSURE_SCHEMA = T.StructType(
     [
         T.StructField("match_id", T.LongType()),

@@ -3,6 +3,7 @@ micro-batches, after a stop and restart, and when a batch is retried."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import pyarrow as pa
@@ -86,3 +87,45 @@ def test_restart_and_retry(spark, base, scratch_dir):
     resumed.process_batch(retry, 2)
     resumed.flush()
     check_against_reference(spark, resumed, base)
+
+
+def _feed_file(path, lines, stamp):
+    table = pa.table(
+        {"seq": pa.array([s for s, _ in lines], pa.int64()), "value": pa.array([v for _, v in lines], pa.string())}
+    )
+    pq.write_table(table, path)
+    os.utime(path, (stamp, stamp))
+
+
+def test_last_match_is_rated_only_after_the_flush(spark, scratch_dir):
+    # A made-up feed: two one-player matches, the second header in a later batch.
+    def header(wy, players):
+        lineup = [{"playerId": p} for p in players]
+        return json.dumps({"wyId": wy, "status": "Played", "dateutc": "2027-05-26 15:45:00",
+                           "teamsData": {"1": {"side": "home", "teamId": 1, "formation": {"lineup": lineup[:1], "substitutions": []}},
+                                         "2": {"side": "away", "teamId": 2, "formation": {"lineup": lineup[1:], "substitutions": "null"}}}})
+
+    def event(uid, wy, player, tags):
+        return json.dumps({"id": uid, "eventId": 8, "subEventId": 85, "playerId": player, "matchId": wy,
+                           "teamId": 1, "tags": [{"id": t} for t in tags]})
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _feed_file(os.path.join(landing, "a.parquet"), [(1, header(10, [1, 2])), (2, event(100, 10, 1, [1801])), (3, "{not json")], 1_700_000_000)
+    _feed_file(os.path.join(landing, "b.parquet"), [(4, header(20, [1, 2])), (5, event(101, 20, 2, [1802])), (6, event(100, 10, 1, [1801]))], 1_700_000_001)
+    players = spark.createDataFrame(
+        [{"player_id": 1, "name": "A"}, {"player_id": 2, "name": "B"}], schemas.PLAYERS
+    )
+    job = LiveFeedJob(spark, players, os.path.join(scratch_dir, "job"))
+    query = job.start(feed_source(spark, landing, max_files_per_trigger=1), available_now=True)
+    query.awaitTermination()
+    rated = {(r.match_id, r.player_id) for r in job.match_ratings().collect()}
+    assert rated == {(10, 1), (10, 2)}
+    job.flush()
+    rated = {(r.match_id, r.player_id) for r in job.match_ratings().collect()}
+    assert rated == {(10, 1), (10, 2), (20, 1), (20, 2)}
+    close = {r.match_id: r for r in job.match_close().collect()}
+    assert close[10].closed_by_seq == 4 and close[10].late == 1 and close[10].on_time == 1
+    assert close[20].closed_by_seq is None and close[20].rated
+    assert [r.seq for r in job.late_events().collect()] == []
+    assert [r.seq for r in job.feed_rejects().collect()] == [3]
