@@ -12,14 +12,15 @@ Per batch:
 1. quarantine rejected lines; log valid headers and events;
 2. keep each event id only at its first delivery (smallest seq), checked
    against earlier batches;
-3. emit the new totals of every (match, player) the batch touched (update
-   mode) and each counted pass, duel or free kick's career ratio;
+3. emit each counted pass, duel or free kick's career ratio;
 4. close every match whose header was followed by a header of another match,
    and rate its rostered participants from the stored ratings, in header
    order; log the pairs' chemistry steps;
 5. write the roster profile as of this batch.
 
-When the input ends, `flush()` closes the matches still open. Reads of earlier
+A second query keeps the per-(match, player) counters as a stateful
+streaming aggregation in update mode (`start_match_metrics`). When the input
+ends, `flush()` closes the matches still open. Reads of earlier
 batches are limited to the matches at hand: up to `MAX_PUSHED_IDS` match ids
 are pushed into the Parquet scan as a filter (row groups outside are
 skipped); above that the restriction is a semi-join.
@@ -197,7 +198,6 @@ class LiveFeedJob:
 
         first = self._write("first", self._first_deliveries(events, batch_id), batch_id)
         counted = first.join(self._roster(), "player_id", "left_semi")
-        metrics = self._write("match_metrics", self._match_metrics(counted, batch_id), batch_id)
         prev = self._state_before(batch_id)
         self._write("metric_updates", self._metric_updates(counted, prev), batch_id)
 
@@ -216,7 +216,6 @@ class LiveFeedJob:
             **line_stats.asDict(),
             "first_deliveries": first.count(),
             "counted_events": counted.count(),
-            "metric_rows": metrics.count(),
             "matches_closed": len(closed_ids),
             "rating_rows": ratings.count(),
         }
@@ -238,14 +237,6 @@ class LiveFeedJob:
             within = within.join(earlier, ["match_id", "event_uid"], "left_anti")
         return within.unionByName(events.where(F.col("event_uid").isNull()))
 
-    def _match_metrics(self, counted: DataFrame, batch_id: int) -> DataFrame:
-        """New totals and ratios of each (match, player) this batch touched."""
-        touched = counted.select("match_id", "player_id").distinct()
-        history = self._read("first", upto=batch_id)
-        rows = self._for_matches(history, touched).join(touched, ["match_id", "player_id"], "left_semi")
-        counters = CT.match_player_counters(rows, deduplicate=False)
-        return CT.with_ratios(counters, self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
-
     def _metric_updates(self, counted: DataFrame, prev: DataFrame) -> DataFrame:
         """Career pass accuracy, duel or free-kick effectiveness after each counted event."""
         ev = with_counter_flags(counted.where(F.col("event_id").isin(M.PASS, M.DUEL, M.FREE_KICK)))
@@ -407,7 +398,7 @@ class LiveFeedJob:
 
     # -- streaming -------------------------------------------------------------------------
     def start(self, lines: DataFrame, available_now: bool = False, interval: str = "5 seconds"):
-        """Start the streaming query over a stream of (`seq`, `value`) lines."""
+        """Start the main streaming query (`foreachBatch`) over (`seq`, `value`) lines."""
         writer = (
             lines.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.path("_checkpoint"))
@@ -416,12 +407,45 @@ class LiveFeedJob:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
+    def match_metrics_stream(self, lines: DataFrame) -> DataFrame:
+        """Per-(match, player) counters and ratios as a stateful streaming aggregation.
+
+        Counted events are valid event lines by rostered players (a
+        stream-static semi-join), each id once (`dropDuplicates` keeps the ids
+        seen in the state store; there is no event time to expire them), so
+        the result does not depend on seq order. The aggregate's state holds
+        one row per (match, player).
+        """
+        events = FD.feed_events(FD.parse_feed(lines)).join(self._roster(), "player_id", "left_semi")
+        with_id = events.where(F.col("event_uid").isNotNull()).dropDuplicates(["event_uid"])
+        counted = with_id.unionByName(events.where(F.col("event_uid").isNull()))
+        counters = CT.match_player_counters(counted, deduplicate=False)
+        return CT.with_ratios(counters, self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
+
+    def start_match_metrics(self, lines: DataFrame, available_now: bool = False, interval: str = "5 seconds"):
+        """Start the update-mode metrics query; each micro-batch's changed rows are
+        written as that batch's partition of the `match_metrics` log."""
+
+        def emit(changed: DataFrame, batch_id: int) -> None:
+            changed.write.mode("overwrite").parquet(self.path("match_metrics", batch_id))
+
+        writer = (
+            self.match_metrics_stream(lines)
+            .writeStream.outputMode("update")
+            .foreachBatch(emit)
+            .option("checkpointLocation", self.path("_checkpoint_metrics"))
+            .queryName(f"live_metrics_{os.path.basename(self.root)}")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start()
+
     def run_available(self, lines: DataFrame) -> None:
-        """Process every line available now, then flush the open matches."""
-        query = self.start(lines, available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        """Process every line available now with both queries, then flush the open matches."""
+        queries = [self.start(lines, available_now=True), self.start_match_metrics(lines, available_now=True)]
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
         self.flush()
 
     # -- results ---------------------------------------------------------------------------
@@ -567,7 +591,6 @@ _PROGRESS_SCHEMA = T.StructType(
         T.StructField("rejects", T.LongType()),
         T.StructField("first_deliveries", T.LongType()),
         T.StructField("counted_events", T.LongType()),
-        T.StructField("metric_rows", T.LongType()),
         T.StructField("matches_closed", T.LongType()),
         T.StructField("rating_rows", T.LongType()),
         T.StructField("max_seq", T.LongType()),
