@@ -32,6 +32,7 @@ def test_roster_and_teams_csv(spark, data_dir, scratch_dir):
     cols = ["player_id", "height", "weight", "fouls", "goals", "pass_acc", "num_key_pass", "rating", "birth_date"]
     assert C.diff(C.spark_rows(back, cols), C.spark_rows(players, cols)) == []
 
+    # A made-up roster row that stops after the attribute columns.
     short = os.path.join(scratch_dir, "short.csv")
     with open(short, "w") as fh:
         fh.write("name,birthArea,birthDate,foot,role,height,passportArea,weight,Id\n")
@@ -41,6 +42,7 @@ def test_roster_and_teams_csv(spark, data_dir, scratch_dir):
     profile = aq.PR.profile_defaults(files.read_players_csv(spark, short)).collect()[0]
     assert profile.rating == 0.5 and profile.fouls == 0
 
+    # Made-up teams, one without a name.
     teams = os.path.join(scratch_dir, "teams.csv")
     with open(teams, "w") as fh:
         fh.write("name,Id\nNorth End,7\n,8\n")
