@@ -86,19 +86,17 @@ def match_player_counters(events: DataFrame, deduplicate: bool = True) -> DataFr
 def with_ratios(counters: DataFrame, penalty_credit: str = "taken") -> DataFrame:
     """Add pass_acc, duel_eff, fkick_eff and shots_eff from the counters."""
     c = F.col
-    return (
-        counters.withColumn(
-            "pass_acc",
-            M.pass_accuracy(c("acc_normal_passes"), c("acc_key_passes"), c("normal_passes"), c("key_passes")),
-        )
-        .withColumn("duel_eff", M.duel_effectiveness(c("duels_won"), c("duels_neutral"), c("total_duels")))
-        .withColumn(
-            "fkick_eff",
-            M.free_kick_effectiveness(
+    return counters.withColumns(
+        {
+            "pass_acc": M.pass_accuracy(
+                c("acc_normal_passes"), c("acc_key_passes"), c("normal_passes"), c("key_passes")
+            ),
+            "duel_eff": M.duel_effectiveness(c("duels_won"), c("duels_neutral"), c("total_duels")),
+            "fkick_eff": M.free_kick_effectiveness(
                 c("effective_kicks"), c("penalties"), c("penalty_goals"), c("total_kicks"), penalty_credit
             ),
-        )
-        .withColumn("shots_eff", M.shot_effectiveness(c("shot_goals"), c("shots_on_target"), c("total_shots")))
+            "shots_eff": M.shot_effectiveness(c("shot_goals"), c("shots_on_target"), c("total_shots")),
+        }
     )
 
 

@@ -98,23 +98,25 @@ def with_counter_flags(events: DataFrame) -> DataFrame:
     neutral = is_duel & ~has(TG.DUEL_LOST) & has(TG.DUEL_NEUTRAL)
     won = is_duel & ~has(TG.DUEL_LOST) & ~has(TG.DUEL_NEUTRAL) & has(TG.DUEL_WON)
     penalty = is_kick & F.coalesce(F.col("sub_event_id") == M.PENALTY_SUB_EVENT, F.lit(False))
-    return (
-        events.withColumn("f_pass", is_pass)
-        .withColumn("f_key", key)
-        .withColumn("f_acc_key", key & has(TG.ACCURATE))
-        .withColumn("f_normal", normal)
-        .withColumn("f_acc_normal", normal & has(TG.ACCURATE))
-        .withColumn("f_duel", is_duel)
-        .withColumn("f_lost", lost)
-        .withColumn("f_neutral", neutral)
-        .withColumn("f_won", won)
-        .withColumn("f_kick", is_kick)
-        .withColumn("f_eff_kick", is_kick & has(TG.ACCURATE))
-        .withColumn("f_penalty", penalty)
-        .withColumn("f_penalty_goal", penalty & has(TG.GOAL))
-        .withColumn("f_shot", is_shot)
-        .withColumn("f_shot_goal", is_shot & has(TG.ACCURATE) & has(TG.GOAL))
-        .withColumn("f_on_target", is_shot & has(TG.ACCURATE) & ~has(TG.GOAL))
-        .withColumn("f_foul", t == M.FOUL)
-        .withColumn("f_own_goal", (t == M.OWN_GOAL_EVENT) | has(TG.OWN_GOAL))
+    return events.withColumns(
+        {
+            "f_pass": is_pass,
+            "f_key": key,
+            "f_acc_key": key & has(TG.ACCURATE),
+            "f_normal": normal,
+            "f_acc_normal": normal & has(TG.ACCURATE),
+            "f_duel": is_duel,
+            "f_lost": lost,
+            "f_neutral": neutral,
+            "f_won": won,
+            "f_kick": is_kick,
+            "f_eff_kick": is_kick & has(TG.ACCURATE),
+            "f_penalty": penalty,
+            "f_penalty_goal": penalty & has(TG.GOAL),
+            "f_shot": is_shot,
+            "f_shot_goal": is_shot & has(TG.ACCURATE) & has(TG.GOAL),
+            "f_on_target": is_shot & has(TG.ACCURATE) & ~has(TG.GOAL),
+            "f_foul": t == M.FOUL,
+            "f_own_goal": (t == M.OWN_GOAL_EVENT) | has(TG.OWN_GOAL),
+        }
     )

@@ -160,11 +160,13 @@ def with_playing_time(participants: DataFrame, sub_weight: str = "minute") -> Da
         weight = minutes / F.lit(M.MATCH_MINUTES)
     else:
         raise ValueError("sub_weight must be 'minute' or 'on_pitch'")
-    return (
-        participants.withColumn("on_minute", on.cast("int"))
-        .withColumn("off_minute", off.cast("int"))
-        .withColumn("minutes", minutes.cast("int"))
-        .withColumn("weight", weight.cast("double"))
+    return participants.withColumns(
+        {
+            "on_minute": on.cast("int"),
+            "off_minute": off.cast("int"),
+            "minutes": minutes.cast("int"),
+            "weight": weight.cast("double"),
+        }
     )
 
 

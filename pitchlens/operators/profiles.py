@@ -90,26 +90,25 @@ def apply_to_profile(profile: DataFrame, totals: DataFrame, current: DataFrame)
     t = totals.select("player_id", *[F.col(c).alias(f"_d_{c}") for c in CAREER_TOTALS])
     r = current.select("player_id", F.col("rating").alias("_new_rating"))
     out = profile.join(t, "player_id", "left").join(r, "player_id", "left")
-    for c in ("fouls", "goals", "owngoals", "shots_on_target", "num_acc_normal_pass", "num_acc_key_pass", "num_normal_pass", "num_key_pass"):
-        out = out.withColumn(c, F.col(c) + F.coalesce(F.col(f"_d_{c}"), F.lit(0)))
+    summed = ("fouls", "goals", "owngoals", "shots_on_target", "num_acc_normal_pass", "num_acc_key_pass", "num_normal_pass", "num_key_pass")
+    out = out.withColumns({c: F.col(c) + F.coalesce(F.col(f"_d_{c}"), F.lit(0)) for c in summed})
     denom = F.col("num_normal_pass") + F.lit(2) * F.col("num_key_pass")
-    out = out.withColumn(
-        "pass_acc",
-        F.when(
-            denom != 0,
-            M.pass_accuracy(
-                F.col("num_acc_normal_pass"), F.col("num_acc_key_pass"), F.col("num_normal_pass"), F.col("num_key_pass")
-            ),
-        ).otherwise(F.col("pass_acc")),
-    )
     duels = F.coalesce(F.col("_d_total_duels"), F.lit(0))
-    out = out.withColumn(
-        "duel_eff",
-        F.when(
-            duels != 0, M.duel_effectiveness(F.col("_d_duels_won"), F.col("_d_duels_neutral"), F.col("_d_total_duels"))
-        ).otherwise(F.col("duel_eff")),
+    out = out.withColumns(
+        {
+            "pass_acc": F.when(
+                denom != 0,
+                M.pass_accuracy(
+                    F.col("num_acc_normal_pass"), F.col("num_acc_key_pass"), F.col("num_normal_pass"), F.col("num_key_pass")
+                ),
+            ).otherwise(F.col("pass_acc")),
+            "duel_eff": F.when(
+                duels != 0,
+                M.duel_effectiveness(F.col("_d_duels_won"), F.col("_d_duels_neutral"), F.col("_d_total_duels")),
+            ).otherwise(F.col("duel_eff")),
+            "rating": F.coalesce(F.col("_new_rating"), F.col("rating")),
+        }
     )
-    out = out.withColumn("rating", F.coalesce(F.col("_new_rating"), F.col("rating")))
     return out.select(*schemas.PROFILE_COLUMNS)
 
 

@@ -71,9 +71,8 @@ def score_participants(
     contrib = M.contribution(
         c("pass_acc"), c("duel_eff"), c("fkick_eff"), c("shots_on_target"), c("shots_eff"), c("weight"), shot_term
     )
-    return scored.withColumn("contrib", contrib).withColumn(
-        "perf", M.performance(c("contrib"), c("fouls"), c("own_goals"))
-    )
+    perf = M.performance(contrib, c("fouls"), c("own_goals"))
+    return scored.withColumns({"contrib": contrib, "perf": perf})
 
 
 def start_ratings(players: DataFrame) -> DataFrame:

@@ -255,8 +255,7 @@ class LiveFeedJob:
         }
         # Running sums within the micro-batch; earlier batches come from the state.
         w = Window.partitionBy("player_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        for name, flag in flags.items():
-            ev = ev.withColumn(f"r_{name}", F.sum(F.col(flag).cast("long")).over(w))
+        ev = ev.withColumns({f"r_{name}": F.sum(F.col(flag).cast("long")).over(w) for name, flag in flags.items()})
         ev = ev.join(prev.select("player_id", *schemas.PROFILE_COUNTERS, *SIDE_COUNTERS), "player_id", "left")
         c = F.col
         pass_acc = M.pass_accuracy(
