@@ -104,6 +104,7 @@ class LiveFeedJob:
         self.penalty_credit = penalty_credit
         self.shot_term = shot_term
         self.sub_weight = sub_weight
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- storage -------------------------------------------------------------------
     def path(self, name: str, batch_id: int | str | None = None) -> str:
@@ -119,11 +120,19 @@ class LiveFeedJob:
     def _read(
         self, name: str, below: int | None = None, upto: int | None = None, keep_id: bool = False
     ) -> DataFrame | None:
-        """Numbered batch partitions of log `name` (not the flush), or None before any."""
+        """Numbered batch partitions of log `name` (not the flush), or None before any.
+
+        A log's schema never changes, so it is inferred from the files once and
+        given to later reads, which then skip reading file footers.
+        """
+        reader = self.spark.read.option("basePath", self.path(name))
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
         try:
-            df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name, "*[0-9]"))
+            df = reader.parquet(self.path(name, "*[0-9]"))
         except (AnalysisException, IllegalArgumentException):
             return None
+        self._schemas.setdefault(name, df.schema)
         if below is not None:
             df = df.where(F.col("batch_id") < below)
         if upto is not None:
