@@ -220,13 +220,21 @@ class LiveFeedJob:
         rated_after = time.time() - started
         self._write("profiles", self._roll_state(prev, counted, ratings), batch_id)
 
+        rostered = self._roster().withColumn("_rostered", F.lit(True))
+        delivered = (
+            first.join(rostered, "player_id", "left")
+            .agg(
+                F.count(F.lit(1)).alias("first_deliveries"),
+                F.count_if(F.col("_rostered").isNotNull()).alias("counted_events"),
+            )
+            .first()
+        )
         stats = {
             "batch_id": batch_id,
             **line_stats.asDict(),
-            "first_deliveries": first.count(),
-            "counted_events": counted.count(),
+            **delivered.asDict(),
             "matches_closed": len(closed_ids),
-            "rating_rows": ratings.count(),
+            "rating_rows": ratings.count() if closed_ids else 0,
         }
         stats["rating_latency_seconds"] = rated_after
         stats["batch_seconds"] = time.time() - started
