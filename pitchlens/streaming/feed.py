@@ -80,12 +80,15 @@ def _team_entry(entry):
 
 
 def feed_headers(parsed: DataFrame) -> DataFrame:
-    """Valid header lines in the archive's `matches` layout (`seq` is the line's)."""
+    """Valid header lines in the archive's `matches` layout (`seq` is the line's).
+
+    `dateutc` is UTC wall-clock text, read as such whatever the session time zone.
+    """
     r = F.col("r")
     return parsed.where(F.col("kind") == HEADER).select(
         r["wyId"].alias("match_id"),
         "seq",
-        F.to_timestamp(r["dateutc"], "yyyy-MM-dd HH:mm:ss").alias("date_utc"),
+        F.to_timestamp(F.concat(r["dateutc"], F.lit(" +0000")), "yyyy-MM-dd HH:mm:ss Z").alias("date_utc"),
         F.lit(None).cast("int").alias("gameweek"),
         r["status"].alias("status"),
         F.transform_values(r["teamsData"], lambda k, v: _team_entry(v)).alias("teams_data"),
