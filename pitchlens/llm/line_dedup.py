@@ -9,8 +9,8 @@ looks at the band of t cells around the diagonal.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,57 +70,68 @@ def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits is {edits}, not 0 to {MAX_EDITS}")
-    longer, shorter = F.when(F.length(a) >= F.length(b), a).otherwise(b), F.when(F.length(a) >= F.length(b), b).otherwise(a)
-    gap = F.length(longer) - F.length(shorter)
-    band = (1 << (2 * edits + 1)) - 1
-    full = F.lit(band).cast("long")
+    width = 2 * edits + 1
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
-    def bits_not(x: Column) -> Column:
-        return x.bitwiseXOR(full)
+    def inverse(bits: Column) -> Column:
+        return bits.bitwiseXOR(F.lit((1 << width) - 1).cast("long"))
+
+    def bit(bits: Column, at: int) -> Column:
+        return F.shiftright(bits, at).bitwiseAND(one)
+
+    def state(up: Column, down: Column, diagonal: Column) -> Column:
+        return F.struct(up.alias("up"), down.alias("down"), diagonal.alias("diagonal"))
+
+    def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+        """`use(value)` with the value computed once, wherever lambdas repeat it."""
+        return F.transform(F.array(value), use)[0]
+
+    def distance(s: Column) -> Column:
+        gap = s["gap"]
 
-    def one(rows: Column, cols: Column) -> Column:
         def equal_bits(char: Column, j: Column) -> Column:
-            return reduce(
-                lambda x, y: x.bitwiseOR(y),
-                [F.when(F.get(rows, j - edits + r) == char, F.lit(1 << r).cast("long")).otherwise(F.lit(0).cast("long")) for r in range(2 * edits + 1)],
+            rows = [F.when(F.get(s["rows"], j + (r - edits)) == char, F.lit(1 << r).cast("long")).otherwise(zero) for r in range(width)]
+            return reduce(lambda x, y: x.bitwiseOR(y), rows)
+
+        def step(last: Column, equal: Column) -> Column:
+            up, down = last["up"], last["down"]
+
+            def column(same: Column) -> Column:
+                right_up, right_down = down.bitwiseOR(inverse(same.bitwiseOR(up))), same.bitwiseAND(up)
+                lower = F.shiftright(same, 1)
+                return state(
+                    right_down.bitwiseOR(inverse(lower.bitwiseOR(right_up))),
+                    lower.bitwiseAND(right_up),
+                    last["diagonal"] + one - bit(same, edits),
+                )
+
+            same = (equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(down)
+            return F.when(last["diagonal"] > edits + gap, last).otherwise(
+                bind(same.bitwiseAND(F.lit((1 << width) - 1).cast("long")), column)
             )
 
-        def state(up: Column, down: Column, diagonal: Column) -> Column:
-            return F.struct(up.cast("long").alias("up"), down.cast("long").alias("down"), diagonal.cast("int").alias("diagonal"))
+        start = state(F.lit(((1 << (edits + 1)) - 1) << edits).cast("long"), zero, zero)
+        end = F.aggregate(F.transform(s["cols"], equal_bits), start, step)
 
-        def step(s: Column, equal: Column) -> Column:
-            up, down = s["up"], s["down"]
-            same = F.transform(
-                F.array((equal.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(equal).bitwiseOR(down).bitwiseAND(full)),
-                lambda d: after(up, down, s["diagonal"], d),
-            )
-            return F.when(s["diagonal"] > edits + gap, s).otherwise(same[0])
-
-        def after(up: Column, down: Column, diagonal: Column, d: Column) -> Column:
-            right_up, right_down = down.bitwiseOR(bits_not(d.bitwiseOR(up))), d.bitwiseAND(up)
-            shifted = F.shiftright(d, 1)
-            return state(
-                right_down.bitwiseOR(bits_not(shifted.bitwiseOR(right_up))),
-                shifted.bitwiseAND(right_up),
-                diagonal + 1 - F.shiftright(d, edits).bitwiseAND(F.lit(1).cast("long")).cast("int"),
-            )
+        def corner(last: Column) -> Column:
+            below = [F.when(gap > r, bit(last["up"], edits + r) - bit(last["down"], edits + r)).otherwise(zero) for r in range(edits)]
+            return reduce(lambda x, y: x + y, below, last["diagonal"])
 
-        start = state(F.lit(((1 << (edits + 1)) - 1) << edits), F.lit(0), F.lit(0))
-        end = F.aggregate(F.transform(cols, equal_bits), start, step)
-        return end
+        return F.when(gap <= edits, bind(end, corner))
 
-    end = one(F.split(longer, ""), F.when(F.length(shorter) > 0, F.split(shorter, "")).otherwise(F.array().cast("array<string>")))
-    below = F.transform(
-        F.array(end),
-        lambda s: s["diagonal"] + sum(
-            (F.when(gap > r, F.shiftright(s["up"], edits + r).bitwiseAND(F.lit(1).cast("long")) - F.shiftright(s["down"], edits + r).bitwiseAND(F.lit(1).cast("long"))).otherwise(F.lit(0))
-             for r in range(edits)), F.lit(0))
-    )[0]
-    distance = F.when(gap <= edits, below)
-    return F.when(distance <= edits, distance.cast("int"))
+    def chars(text: Column) -> Column:
+        return F.when(F.length(text) > 0, F.split(text, "")).otherwise(F.array().cast("array<string>"))
+
+    first = F.length(a) >= F.length(b)
+    sides = F.struct(
+        chars(F.when(first, a).otherwise(b)).alias("rows"),
+        chars(F.when(first, b).otherwise(a)).alias("cols"),
+        F.abs(F.length(a) - F.length(b)).alias("gap"),
+    )
+    return bind(bind(sides, distance), lambda d: F.when(d <= edits, d.cast("int")))
 
 
-def similar_lines(lines: DataFrame, edits: int, broadcast_rows: int = 200_000) -> DataFrame:
+def similar_lines(lines: DataFrame, edits: int, broadcast_rows: int = 200_000, pairs_per_task: int = 2_000) -> DataFrame:
     """(a, b, distance): the pairs of distinct lines 1 to `edits` edits apart, once each.
 
     `lines` has a line's identity h, its text and its length in characters; repeated
@@ -140,9 +151,11 @@ def similar_lines(lines: DataFrame, edits: int, broadcast_rows: int = 200_000) -
         wanted = F.broadcast(wanted)
     texts = lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
     texts = materialize(texts)
+    tasks = pairs.count() // pairs_per_task + 1  # few bytes but much work: not to be merged into one task
     return (
         pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a")
         .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
+        .repartition(tasks)
         .select("a", "b", edit_distance_within(F.col("x"), F.col("y"), edits).alias("distance"))
         .where("distance is not null")
     )

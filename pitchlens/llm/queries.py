@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import decontamination, language_id, line_dedup, packing, simhash_groups
+from pitchlens.llm import decontamination, language_id, line_dedup, packing, repeated_bytes, simhash_groups, text_tree
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +35,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred earlier."""
+    left = repeated_bytes.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 2,048."""
     return packing.pack_sequences(packing.token_pieces(read_table(spark, folder, "documents")))
@@ -61,6 +73,22 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Tree fingerprint of every document, and how it tells an edit from another text."""
+    trees = text_tree.compare_with_next(read_table(spark, folder, "documents"))
+    tree, edited = F.col("tree"), F.col("edited_tree")
+    own = tree["root"], text_tree.pieces_of(tree)
+    return trees.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        text_tree.fingerprint(tree).alias("fingerprint"),
+        text_tree.fingerprint(edited).alias("edited_fingerprint"),
+        text_tree.likeness(*own, edited["root"], text_tree.pieces_of(edited)).alias("near_edited"),
+        text_tree.likeness(*own, F.col("next_root"), F.col("next_pieces")).alias("near_next"),
+    )
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     groups = simhash_groups.simhash_groups(read_table(spark, folder, "documents"))
