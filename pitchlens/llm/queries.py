@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import decontamination, language_id, line_dedup, packing, repeated_bytes, simhash_groups, text_tree
+from pitchlens.llm import decontamination, language_id, line_dedup, packing, personal_data, repeated_bytes, simhash_groups, text_tree
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +47,25 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> F.Column:
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    base = F.filter("spans", lambda s: s["kind"] != personal_data.FOUND)
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 2,048."""
     return packing.pack_sequences(packing.token_pieces(read_table(spark, folder, "documents")))
