@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import decontamination, language_id, line_dedup, packing, personal_data, repeated_bytes, simhash_groups, text_tree
+from pitchlens.llm import decontamination, language_id, line_dedup, packing, personal_data, repeated_bytes, simhash_groups, text_scores, text_tree
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,6 +108,14 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to models learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
+    scores = text_scores.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     groups = simhash_groups.simhash_groups(read_table(spark, folder, "documents"))
