@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import decontamination, language_id, line_dedup, packing, personal_data, repeated_bytes, simhash_groups, text_scores, text_tree
+from pitchlens.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    passages,
+    personal_data,
+    repeated_bytes,
+    simhash_groups,
+    text_scores,
+    text_tree,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,6 +58,11 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words or more that documents share, exactly or nearly."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
