@@ -13,7 +13,6 @@ from pitchlens.operators.ordering import running_totals
 
 # Keep explicit nulls, so a parsed line gives null rather than a missing key.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
-FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def event_json(events: DataFrame) -> Column:
@@ -36,10 +35,10 @@ def event_json(events: DataFrame) -> Column:
     )
 
 
-def _utc_text(ts: Column, session_tz: str) -> Column:
+def _utc_text(ts: Column) -> Column:
     """A timestamp as UTC wall-clock text, whatever the session time zone."""
-    local = ts.cast("timestamp_ntz")
-    return F.date_format(F.convert_timezone(F.lit(session_tz), F.lit("UTC"), local), FEED_TIME_FORMAT)
+    seconds = F.make_dt_interval(secs=(F.unix_micros(ts) / 1_000_000).cast("decimal(18,6)"))
+    return F.substring((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string"), 1, 19)
 
 
 def _feed_entry(v: Column) -> Column:
@@ -59,13 +58,13 @@ def _feed_entry(v: Column) -> Column:
     )
 
 
-def header_json(session_tz: str) -> Column:
+def header_json() -> Column:
     """A header row as one feed JSON object."""
     return F.to_json(
         F.struct(
             F.col("match_id").alias("wyId"),
             F.col("status").alias("status"),
-            _utc_text(F.col("date_utc"), session_tz).alias("dateutc"),
+            _utc_text(F.col("date_utc")).alias("dateutc"),
             F.transform_values("teams_data", lambda k, v: _feed_entry(v)).alias("teamsData"),
         ),
         JSON_OPTIONS,
@@ -74,12 +73,11 @@ def header_json(session_tz: str) -> Column:
 
 def feed_serialize(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Distinct events and valid headers as feed JSON lines, keyed by kind and record id."""
-    tz = events.sparkSession.conf.get("spark.sql.session.timeZone")
     ev = distinct_events(events).select(
         F.lit("event").alias("kind"), F.col("event_uid").alias("record_id"), "match_id", event_json(events).alias("value")
     )
     hd = first_headers(matches).select(
-        F.lit("header").alias("kind"), F.col("seq").alias("record_id"), "match_id", header_json(tz).alias("value")
+        F.lit("header").alias("kind"), F.col("seq").alias("record_id"), "match_id", header_json().alias("value")
     )
     return ev.unionByName(hd)
 
@@ -93,7 +91,6 @@ def assemble_feed(events: DataFrame, matches: DataFrame) -> DataFrame:
     the order key 2 * seq (+1 for events), computed range by range so no
     single task holds the whole feed.
     """
-    tz = events.sparkSession.conf.get("spark.sql.session.timeZone")
     uniq = distinct_events(events)
     ev = uniq.select(
         (F.col("seq") * 2 + 1).alias("_k"),
@@ -110,7 +107,7 @@ def assemble_feed(events: DataFrame, matches: DataFrame) -> DataFrame:
         "match_id",
         F.lit(None).cast("bigint").alias("event_uid"),
         F.col("seq").alias("header_seq"),
-        header_json(tz).alias("value"),
+        header_json().alias("value"),
     )
     lines = ev.unionByName(hd).withColumn("_one", F.lit(1).cast("long"))
     numbered = running_totals(lines, [], "_k", ["_one"])

@@ -7,7 +7,7 @@ all events is still summed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.functions import metrics as M
@@ -50,7 +50,9 @@ def running_metrics(clean_events: DataFrame, penalty_credit: str = "taken") -> D
     )
     names = list(_RATIO_FLAGS)
     counted = _as_counts(with_counter_flags(base), names).select("event_uid", "seq", "match_id", "player_id", *names)
-    run = running_totals(counted, ["match_id", "player_id"], "seq", names)
+    # A player's events in one match are few, so one ordered window does.
+    so_far = Window.partitionBy("match_id", "player_id").orderBy("seq").rangeBetween(Window.unboundedPreceding, 0)
+    run = counted.select("event_uid", "seq", "match_id", "player_id", *[F.sum(n).over(so_far).alias(f"run_{n}") for n in names])
 
     def r(n: str):
         return F.col(f"run_{n}")

@@ -1,7 +1,7 @@
 """Match scores and the league table, derived from goal events.
 
 A team's goals in a match are its players' goals by the profile rule (shots
-on target tagged as goals plus scored penalties) and the own goals of the
+on target tagged as goals) or straight from a free kick, penalties included, and the own goals of the
 other side's players. Events are attributed to a side by their `team_id`;
 events without one score nothing. Only rated matches (a valid header and at
 least one event) are scored, each with its two team entries.
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlens.functions.tags import GOAL, carries
 from pitchlens.operators.events import distinct_events, with_counter_flags
 
 WIN_POINTS = 3
@@ -24,7 +25,7 @@ def team_goal_events(events: DataFrame) -> DataFrame:
         distinct_events(events.select("event_uid", "match_id", "team_id", "event_id", "sub_event_id", "tags"))
     ).where(F.col("team_id").isNotNull())
     return flagged.groupBy("match_id", "team_id").agg(
-        F.count_if(F.col("f_shot_goal") | F.col("f_penalty_goal")).alias("goals"),
+        F.count_if(F.col("f_shot_goal") | (F.col("f_kick") & carries(F.col("tags"), GOAL))).alias("goals"),
         F.count_if(F.col("f_own_goal")).alias("own_goals"),
     )
 

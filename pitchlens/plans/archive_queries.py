@@ -20,6 +20,7 @@ from pitchlens.operators import reports as RP
 from pitchlens.operators import running as RN
 from pitchlens.operators import standings as ST
 from pitchlens.plans.archive import MatchArchive
+from pitchlens.plans.storage import fresh_dir, stored
 from pitchlens.sources import tables
 from pitchlens.sources.feed_sink import write_feed
 
@@ -35,7 +36,10 @@ def teams_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_events_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.archive_events_load(spark, base_dir)
+    """Write the event archive, every row kept, as a table sorted by `seq`; the stored table."""
+    path = fresh_dir(spark, "event_archive")
+    tables.write_event_archive(tables.archive_events_load(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def metrics_seed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,7 +242,7 @@ def opponent_chemistry_steps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pair_chemistry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return MatchArchive(spark, base_dir).chemistry
+    return stored(MatchArchive(spark, base_dir).chemistry, "pair_chemistry")
 
 
 def squad_pair_seed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pitchlens.operators import ratings as RT
 from pitchlens.operators.counters import match_player_counters
 from pitchlens.operators.events import rostered_events
 from pitchlens.plans.archive import MatchArchive
+from pitchlens.plans.storage import is_missing
 
 _DUELS = ["duels_won", "duels_neutral", "total_duels"]
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType())])
@@ -44,7 +45,9 @@ class ProfileStore:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(os.path.join(self.root, "commits"))
             return sorted(r["version"] for r in log.select("version").distinct().collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return []
 
     def latest(self) -> int | None:

@@ -4,7 +4,7 @@ team_goals AS (
     SELECT e.match_id, e.team_id,
            count_if(
                (e.event_id = 10 AND list_contains(t.ids, 1801) AND list_contains(t.ids, 101))
-               OR (e.event_id = 3 AND coalesce(e.sub_event_id = 35, false) AND list_contains(t.ids, 101))
+               OR (e.event_id = 3 AND list_contains(t.ids, 101))
            )::BIGINT AS goals,
            count_if(e.event_id = 102 OR list_contains(t.ids, 102))::BIGINT AS own_goals
     FROM ev e, LATERAL (SELECT coalesce(list_filter([x.id FOR x IN e.tags], lambda v: v IS NOT NULL), []::INTEGER[]) AS ids) t

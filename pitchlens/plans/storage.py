@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,3 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as a Parquet table of its own under the work root; the stored table."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def is_missing(error: PySparkException) -> bool:
+    """Whether a read failed because nothing was written there yet, not for another reason."""
+    return error.getCondition() == "PATH_NOT_FOUND" or "Option 'basePath' must be a directory" in str(error)

@@ -62,25 +62,18 @@ def read_teams_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.col("Id").alias("team_id"), "name")
 
 
-def _json_array_records(spark: SparkSession, path: str) -> DataFrame:
-    """(`seq`, `r`, `kind`) rows: each element of each file's JSON array, parsed.
+def _json_records(spark: SparkSession, path: str) -> DataFrame:
+    """(`seq`, `value`, `r`, `kind`) rows: each line of the files, parsed as a feed record.
 
-    `seq` is the 1-based position in the file, which is the archive order. An
-    array is not splittable, so each file is read by one task; archives meant
-    for large-scale use should be converted once to Parquet (see
-    `tables.write_event_archive`), which keeps `seq`.
+    `seq` rises in line order within a file. Lines are split over tasks, so an
+    archive of any size can be read.
     """
-    whole = spark.read.text(path, wholetext=True)
-    items = F.from_json(F.col("value"), T.ArrayType(schemas.FEED_RECORD))
-    records = whole.select(F.posexplode(items).alias("pos", "r")).select(
-        (F.col("pos") + 1).cast("long").alias("seq"), F.lit(None).cast("string").alias("value"), "r"
-    )
-    return FD.classify(records)
+    return FD.parse_feed(spark.read.text(path).select((F.monotonically_increasing_id() + 1).alias("seq"), "value"))
 
 
 def read_event_archive_json(spark: SparkSession, path: str) -> DataFrame:
-    """An event archive (JSON array of feed event records) in the `match_events` layout."""
-    events = FD.feed_events(_json_array_records(spark, path))
+    """An event archive (JSON lines of feed event records) in the `match_events` layout."""
+    events = FD.feed_events(_json_records(spark, path))
     return events.select(
         *[
             F.col(f.name) if f.name in events.columns else F.lit(None).cast(f.dataType).alias(f.name)
@@ -90,5 +83,5 @@ def read_event_archive_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_match_archive_json(spark: SparkSession, path: str) -> DataFrame:
-    """A match archive (JSON array of feed header records) in the `matches` layout."""
-    return FD.feed_headers(_json_array_records(spark, path))
+    """A match archive (JSON lines of feed header records) in the `matches` layout."""
+    return FD.feed_headers(_json_records(spark, path))

@@ -11,28 +11,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlens import schemas
 from pitchlens.functions import tags as TG
 
 EVENT = "event"
 HEADER = "header"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_WHOLE = "line is whole"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add the parsed record `r` and `kind` (event, header or null for a reject)."""
-    trimmed = F.trim(F.col("value"))
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    r = F.from_json(F.col("value"), schemas.FEED_RECORD, {"mode": "PERMISSIVE"})
-    return classify(lines.select("seq", "value", F.when(is_object, r).alias("r")))
+    # The parser stops after the first value, so each line is read as one member of
+    # an object: the member after it shows that the line held nothing more.
+    schema = T.StructType([T.StructField("line", schemas.FEED_RECORD), T.StructField(_WHOLE, T.BooleanType())])
+    wrapped = F.concat(F.lit('{"line":'), F.col("value"), F.lit(f',"{_WHOLE}":true}}'))
+    parsed = lines.select("seq", "value", F.from_json(wrapped, schema, JSON_OPTIONS).alias("w"))
+    is_object = F.col("w")[_WHOLE] & F.col("value").rlike(r"^[ \t\r\n]*\{")
+    return classify(parsed.select("seq", "value", F.when(is_object, F.col("w.line")).alias("r")))
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """Add `kind` to rows holding a parsed feed record `r`: event, header or null."""
+    """Add `kind` to rows of a line `value` and its parsed record `r`: event, header or null."""
     is_event = (
         F.col("r.eventId").isNotNull() & F.col("r.matchId").isNotNull() & F.col("r.playerId").isNotNull()
     )
-    is_header = F.col("r.eventId").isNull() & F.col("r.wyId").isNotNull()
+    # A mistyped eventId reads as null, but its line is no header.
+    untyped = F.col("r.eventId").isNull() & F.col("r.wyId").isNotNull()
+    is_header = F.when(untyped, F.get_json_object("value", "$.eventId").isNull())
     kind = F.when(is_event, F.lit(EVENT)).when(is_header, F.lit(HEADER))
     return parsed.withColumn("kind", kind)
 

@@ -18,12 +18,9 @@ Per batch:
    order; log the pairs' chemistry steps;
 5. write the roster profile as of this batch.
 
-A second query keeps the per-(match, player) counters as a stateful
-streaming aggregation in update mode (`start_match_metrics`). When the input
-ends, `flush()` closes the matches still open. Reads of earlier
-batches are limited to the matches at hand: up to `MAX_PUSHED_IDS` match ids
-are pushed into the Parquet scan as a filter (row groups outside are
-skipped); above that the restriction is a semi-join.
+The per-(match, player) counters are logged for the rows that a batch changes.
+When the input ends, `flush()` closes the matches still open. Reads of earlier
+batches are limited to the matches at hand by a semi-join.
 """
 
 from __future__ import annotations
@@ -45,9 +42,9 @@ from pitchlens.operators import ratings as RT
 from pitchlens.operators.events import with_counter_flags
 from pitchlens.operators.headers import first_headers
 from pitchlens.operators.ordering import with_neighbors
+from pitchlens.plans.storage import is_missing
 from pitchlens.streaming import feed as FD
 
-MAX_PUSHED_IDS = 1000
 SIDE_COUNTERS = ["duels_won", "duels_neutral", "total_duels", "total_kicks", "effective_kicks", "penalties", "penalty_goals"]
 MATCH_METRIC_COLUMNS = [
     "match_id",
@@ -63,6 +60,7 @@ MATCH_METRIC_COLUMNS = [
     "fouls",
     "own_goals",
 ]
+MATCH_COUNTERS = [c for c in MATCH_METRIC_COLUMNS[2:] if c not in ("pass_acc", "duel_eff", "fkick_eff", "shots_eff")]
 RATING_COLUMNS = [c for c in MATCH_METRIC_COLUMNS[:2]] + ["team_id"] + MATCH_METRIC_COLUMNS[2:] + [
     "weight",
     "contrib",
@@ -130,7 +128,9 @@ class LiveFeedJob:
             reader = reader.schema(self._schemas[name])
         try:
             df = reader.parquet(self.path(name, "*[0-9]"))
-        except (AnalysisException, IllegalArgumentException):
+        except (AnalysisException, IllegalArgumentException) as error:
+            if not is_missing(error):
+                raise
             return None
         self._schemas.setdefault(name, df.schema)
         if below is not None:
@@ -144,7 +144,9 @@ class LiveFeedJob:
             return None
         try:
             return self.spark.read.parquet(self.path(name, FLUSH))
-        except (AnalysisException, IllegalArgumentException):
+        except (AnalysisException, IllegalArgumentException) as error:
+            if not is_missing(error):
+                raise
             return None
 
     def last_batch(self) -> int | None:
@@ -156,7 +158,9 @@ class LiveFeedJob:
     def _flush_current(self) -> bool:
         try:
             marker = self.spark.read.parquet(self.path("flush_marker")).first()
-        except (AnalysisException, IllegalArgumentException):
+        except (AnalysisException, IllegalArgumentException) as error:
+            if not is_missing(error):
+                raise
             return False
         return marker is not None and marker["last_batch"] == self.last_batch()
 
@@ -166,9 +170,6 @@ class LiveFeedJob:
 
     def _for_matches(self, df: DataFrame, matches: DataFrame) -> DataFrame:
         """Rows of `df` whose match is in `matches` (a `match_id` column)."""
-        ids = [r[0] for r in matches.select("match_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
-        if len(ids) <= MAX_PUSHED_IDS:
-            return df.where(F.col("match_id").isin(ids)) if ids else df.limit(0)
         return df.join(matches.select("match_id").distinct(), "match_id", "left_semi")
 
     def _initial_state(self) -> DataFrame:
@@ -187,11 +188,8 @@ class LiveFeedJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of feed lines (the `foreachBatch` function)."""
         started = time.time()
-        lines = batch.select("seq", "value")
-        cores = self.spark.sparkContext.defaultParallelism
-        if lines.rdd.getNumPartitions() < cores:
-            # A micro-batch read from few files would be parsed by few tasks.
-            lines = lines.repartition(cores)
+        # A micro-batch may come from a single file; parsing is spread over all cores.
+        lines = batch.select("seq", "value").repartition(self.spark.sparkContext.defaultParallelism)
         parsed = FD.parse_feed(lines).persist()
         rejects = self._write("rejects", FD.feed_rejects(parsed), batch_id)
         headers = self._write("headers", FD.feed_headers(parsed), batch_id)
@@ -209,10 +207,11 @@ class LiveFeedJob:
         counted = first.join(self._roster(), "player_id", "left_semi")
         prev = self._state_before(batch_id)
         self._write("metric_updates", self._metric_updates(counted, prev), batch_id)
+        self._write("match_metrics", self._changed_metrics(counted, batch_id), batch_id)
 
         closed = self._write("closures", self._newly_closed(batch_id), batch_id)
-        closed_ids = [r[0] for r in closed.select("match_id").collect()]
-        if closed_ids:
+        n_closed = closed.count()
+        if n_closed:
             ratings = self._rate(closed, prev, upto=batch_id, name_id=batch_id)
         else:
             # Nothing closed: no rating partition is written, which reads as empty.
@@ -233,8 +232,8 @@ class LiveFeedJob:
             "batch_id": batch_id,
             **line_stats.asDict(),
             **delivered.asDict(),
-            "matches_closed": len(closed_ids),
-            "rating_rows": ratings.count() if closed_ids else 0,
+            "matches_closed": n_closed,
+            "rating_rows": ratings.count() if n_closed else 0,
         }
         stats["rating_latency_seconds"] = rated_after
         stats["batch_seconds"] = time.time() - started
@@ -250,10 +249,20 @@ class LiveFeedJob:
         within = with_id.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
         earlier = self._read("first", below=batch_id)
         if earlier is not None:
-            earlier = self._for_matches(earlier, events).select("match_id", "event_uid")
-            within = within.join(earlier, ["match_id", "event_uid"], "left_anti")
+            within = within.join(earlier.select("event_uid"), "event_uid", "left_anti")
         return within.unionByName(events.where(F.col("event_uid").isNull()))
 
+    def _changed_metrics(self, counted: DataFrame, batch_id: int) -> DataFrame:
+        """Counters and ratios so far of every (match, player) with a counted event in this batch."""
+        keys = ["match_id", "player_id"]
+        added = CT.match_player_counters(counted, deduplicate=False).select(*keys, *MATCH_COUNTERS)
+        log = self._read("match_metrics", below=batch_id, keep_id=True)
+        if log is not None:
+            last = F.max_by(F.struct(*MATCH_COUNTERS), "batch_id").alias("last")
+            before = log.join(added.select(*keys), keys, "left_semi").groupBy(*keys).agg(last).select(*keys, "last.*")
+            added = added.unionByName(before).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in MATCH_COUNTERS])
+        return CT.with_ratios(added, self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
+
     def _metric_updates(self, counted: DataFrame, prev: DataFrame) -> DataFrame:
         """Career pass accuracy, duel or free-kick effectiveness after each counted event."""
         ev = with_counter_flags(counted.where(F.col("event_id").isin(M.PASS, M.DUEL, M.FREE_KICK)))
@@ -338,7 +347,7 @@ class LiveFeedJob:
         """Rate the rostered participants of `closed` matches, in header order.
 
         Counts only first deliveries below each match's closing seq (all of
-        them when it closes at the end). A match with no event line below its
+        them when it closes at the end). A match with no event line with an id below its
         close is not rated. Writes ratings and chemistry steps under `name_id`.
         """
         history = self._read("first", upto=upto)
@@ -349,7 +358,7 @@ class LiveFeedJob:
             history = self._for_matches(history, closed)
         bound = F.coalesce(F.col("closed_by_seq"), F.lit(2**63 - 1))
         on_time = history.join(closed.select("match_id", "closed_by_seq"), "match_id").where(F.col("seq") < bound)
-        rated_ids = on_time.select("match_id").distinct()
+        rated_ids = on_time.where(F.col("event_uid").isNotNull()).select("match_id").distinct()
         counters = CT.match_player_counters(
             on_time.join(self._roster(), "player_id", "left_semi"), deduplicate=False
         )
@@ -423,46 +432,14 @@ class LiveFeedJob:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
-    def match_metrics_stream(self, lines: DataFrame) -> DataFrame:
-        """Per-(match, player) counters and ratios as a stateful streaming aggregation.
-
-        Counted events are valid event lines by rostered players (a
-        stream-static semi-join), each id once (`dropDuplicates` keeps the ids
-        seen in the state store; there is no event time to expire them), so
-        the result does not depend on seq order. The aggregate's state holds
-        one row per (match, player).
-        """
-        events = FD.feed_events(FD.parse_feed(lines)).join(self._roster(), "player_id", "left_semi")
-        with_id = events.where(F.col("event_uid").isNotNull()).dropDuplicates(["event_uid"])
-        counted = with_id.unionByName(events.where(F.col("event_uid").isNull()))
-        counters = CT.match_player_counters(counted, deduplicate=False)
-        return CT.with_ratios(counters, self.penalty_credit).select(*MATCH_METRIC_COLUMNS)
-
-    def start_match_metrics(self, lines: DataFrame, available_now: bool = False, interval: str = "5 seconds"):
-        """Start the update-mode metrics query; each micro-batch's changed rows are
-        written as that batch's partition of the `match_metrics` log."""
-
-        def emit(changed: DataFrame, batch_id: int) -> None:
-            changed.write.mode("overwrite").parquet(self.path("match_metrics", batch_id))
-
-        writer = (
-            self.match_metrics_stream(lines)
-            .writeStream.outputMode("update")
-            .foreachBatch(emit)
-            .option("checkpointLocation", self.path("_checkpoint_metrics"))
-            .queryName(f"live_metrics_{os.path.basename(self.root)}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
-
     def run_available(self, lines: DataFrame) -> None:
-        """Process every line available now with both queries, then flush the open matches."""
-        queries = [self.start(lines, available_now=True), self.start_match_metrics(lines, available_now=True)]
-        for query in queries:
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
-        self.flush()
+        """Process every line that is new since the last call, then flush the open matches."""
+        query = self.start(lines, available_now=True)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        if not self._flush_current():
+            self.flush()
 
     # -- results ---------------------------------------------------------------------------
     def _with_flush(self, name: str, schema: T.StructType) -> DataFrame:
@@ -493,13 +470,13 @@ class LiveFeedJob:
         closes = self.closing()
         if not self._flush_current():
             closes = closes.join(self._read("closures").select("match_id"), "match_id", "left_semi")
-        events = self._read("events").select("match_id", "event_uid", "seq")
+        events = self._read("first").select("match_id", "event_uid", "seq")
         joined = events.join(closes.select("match_id", "closed_by_seq"), "match_id")
         below = F.col("closed_by_seq").isNull() | (F.col("seq") < F.col("closed_by_seq"))
         above = F.col("closed_by_seq").isNotNull() & (F.col("seq") > F.col("closed_by_seq"))
         counts = joined.groupBy("match_id").agg(
-            F.count_distinct(F.when(below, F.col("event_uid"))).alias("on_time"),
-            F.count_distinct(F.when(above, F.col("event_uid"))).alias("late"),
+            F.count(F.when(below, F.col("event_uid"))).alias("on_time"),
+            F.count(F.when(above, F.col("event_uid"))).alias("late"),
         )
         zero = F.lit(0).cast("long")
         return closes.join(counts, "match_id", "left").select(

@@ -3,21 +3,19 @@
 `base_dir` holds the `players` roster and the `feed_lines` table. The feed is
 read as a stream (Structured Streaming, available-now trigger) by the live
 job, which writes its tables under a fresh folder below `spark.checkpoint.dir`
-and is flushed when the input ends; each query reads the job's tables. One
-run serves every query on the same folder within a Spark application.
+and is flushed when the input ends; each query reads the job's tables. All queries on
+one folder share a job, which takes in what is new in the feed before each.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlens.plans.storage import fresh_dir
+from pitchlens.plans.storage import fresh_dir, stored
 from pitchlens.sources import tables
 from pitchlens.streaming.live import LiveFeedJob, feed_source
 
-_RUNS: dict[tuple[str, str], LiveFeedJob] = {}
+_JOBS: dict[tuple[str, str], tuple[LiveFeedJob, set]] = {}
 
 
 def exact_glob(path: str) -> str:
@@ -27,13 +25,24 @@ def exact_glob(path: str) -> str:
 
 
 def live_run(spark: SparkSession, base_dir: str) -> LiveFeedJob:
-    """The live job run over `base_dir`'s whole feed, started on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir))
-    job = _RUNS.get(key)
-    if job is None:
+    """The live job over `base_dir`'s whole feed, up to date with the files there now.
+
+    New files continue the job. If one that it has read was replaced, or the roster
+    was, what it knows no longer holds and a new job starts.
+    """
+    def files(name: str) -> set:
+        stamp = spark.read.parquet(tables.table_path(base_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return {tuple(r) for r in stamp.distinct().collect()}
+
+    key = (spark.sparkContext.applicationId, base_dir)
+    roster, feed = files("players"), files("feed_lines")
+    job, seen = _JOBS.get(key, (None, set()))
+    if job is None or not seen <= roster | feed:
         job = LiveFeedJob(spark, tables.read_players(spark, base_dir), fresh_dir(spark, "live_feed"))
+        seen = set()
+    if seen != roster | feed:
         job.run_available(feed_source(spark, exact_glob(tables.table_path(base_dir, "feed_lines"))))
-        _RUNS[key] = job
+        _JOBS[key] = (job, roster | feed)
     return job
 
 
@@ -62,7 +71,7 @@ def stream_match_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_pair_chemistry(spark: SparkSession, base_dir: str) -> DataFrame:
-    return live_run(spark, base_dir).pair_chemistry()
+    return stored(live_run(spark, base_dir).pair_chemistry(), "live_pair_chemistry")
 
 
 def stream_player_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

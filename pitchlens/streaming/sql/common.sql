@@ -15,7 +15,7 @@ typed AS (
 ),
 routed AS (
     SELECT *, CASE WHEN int_event AND int_match AND int_player THEN 'event'
-                   WHEN NOT int_event AND int_wy THEN 'header' END AS kind
+                   WHEN coalesce(json_type(j, '$.eventId'), 'NULL') = 'NULL' AND int_wy THEN 'header' END AS kind
     FROM typed
 ),
 fevents AS (
@@ -93,7 +93,7 @@ close_counts AS (
     SELECT c.match_id, c.header_seq, c.closed_by_seq,
            count(DISTINCT CASE WHEN c.closed_by_seq IS NULL OR e.seq < c.closed_by_seq THEN e.event_uid END)::BIGINT AS on_time,
            count(DISTINCT CASE WHEN e.seq > c.closed_by_seq THEN e.event_uid END)::BIGINT AS late
-    FROM closes c LEFT JOIN fevents e ON e.match_id = c.match_id
+    FROM closes c LEFT JOIN first_del e ON e.match_id = c.match_id
     GROUP BY c.match_id, c.header_seq, c.closed_by_seq
 ),
 rated_matches AS (

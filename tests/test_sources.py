@@ -49,20 +49,20 @@ def test_roster_and_teams_csv(spark, data_dir, scratch_dir):
     assert sorted(tuple(r) for r in files.read_teams_csv(spark, teams).collect()) == [(7, "North End"), (8, None)]
 
 
-def test_json_array_archives(spark, data_dir, scratch_dir):
+def test_json_line_archives(spark, data_dir, scratch_dir):
     base = os.path.join(data_dir, "sf0.001")
     lines = aq.feed_serialize(spark, base).collect()
     events = sorted((r for r in lines if r.kind == "event"), key=lambda r: r.record_id)
     headers = sorted((r for r in lines if r.kind == "header"), key=lambda r: r.record_id)
     ev_path = os.path.join(scratch_dir, "events.json")
     with open(ev_path, "w") as fh:
-        fh.write("[" + ",\n".join(r.value for r in events) + "]")
+        fh.write("\r\n".join(r.value for r in events))
     mt_path = os.path.join(scratch_dir, "matches.json")
     with open(mt_path, "w") as fh:
-        json.dump([json.loads(r.value) for r in headers], fh)
+        fh.write("\n".join(r.value for r in headers))
 
     ev = files.read_event_archive_json(spark, ev_path)
-    assert [r.seq for r in ev.orderBy("seq").collect()] == list(range(1, len(events) + 1))
+    assert [r.event_uid for r in ev.orderBy("seq").collect()] == [r.record_id for r in events]
     cols = ["event_uid", "match_id", "player_id", "event_id", "sub_event_id", "event_sec", "tags"]
     want = distinct_events(tables.read_match_events(spark, base))
     assert C.diff(C.spark_rows(ev, cols), C.spark_rows(want, cols)) == []

@@ -14,6 +14,8 @@ import compare as C
 from pitchlens import schemas
 from pitchlens.plans.reference_sql import reference_sql
 from pitchlens.sources import tables
+from pitchlens.streaming import live_queries
+from pitchlens.streaming.feed import parse_feed
 from pitchlens.streaming.live import LiveFeedJob, feed_source
 
 CHECKED = {
@@ -125,7 +127,55 @@ def test_last_match_is_rated_only_after_the_flush(spark, scratch_dir):
     rated = {(r.match_id, r.player_id) for r in job.match_ratings().collect()}
     assert rated == {(10, 1), (10, 2), (20, 1), (20, 2)}
     close = {r.match_id: r for r in job.match_close().collect()}
-    assert close[10].closed_by_seq == 4 and close[10].late == 1 and close[10].on_time == 1
+    assert close[10].closed_by_seq == 4 and close[10].late == 0 and close[10].on_time == 1  # the late copy is no new event
     assert close[20].closed_by_seq is None and close[20].rated
     assert [r.seq for r in job.late_events().collect()] == []
     assert [r.seq for r in job.feed_rejects().collect()] == [3]
+
+
+def _event(uid, match, player, tag=1801):
+    return json.dumps({"id": uid, "eventId": 8, "playerId": player, "matchId": match, "teamId": 1, "tags": [{"id": tag}]})
+
+
+def _header(match, players):
+    lineup = [{"playerId": p} for p in players]
+    return json.dumps({"wyId": match, "teamsData": {"1": {"side": "home", "teamId": 1, "formation": {"lineup": lineup}}}})
+
+
+def test_only_whole_objects_are_lines_of_the_feed(spark):
+    event, header = _event(5, 1, 2), _header(1, [2])
+    # Made-up damage: text around an object, quotes of the wrong kind, a mistyped id.
+    lines = {1: event + "\r", 2: "\t" + event + "\n", 3: f" {header} ", 4: event + event, 5: f"{event},{event}", 6: event + "x",
+             7: event.replace('"', "'"), 8: '{"eventId": "x", "wyId": 7}', 9: '{"eventId": null, "wyId": 7}', 10: "[1]", 11: "", 12: event[:-1],
+             13: '{"wyId": 7, "teamsData": {"1": {"formation": {"substitutions": "null"}}}}'}
+    parsed = parse_feed(spark.createDataFrame(list(lines.items()), schemas.FEED_LINES))
+    got = {r.seq: r.kind for r in parsed.collect()}
+    assert got == {**dict.fromkeys(lines), 1: "event", 2: "event", 3: "header", 9: "header", 13: "header"}
+
+
+@pytest.mark.parametrize("cut", [0, 4])
+def test_an_id_counts_for_the_match_that_named_it_first(spark, scratch_dir, cut):
+    # A made-up feed: id 100 comes again under another match, and match 30 has no event with an id.
+    lines = list(enumerate([_header(10, [1]), _event(100, 10, 1), _header(20, [1]), _event(101, 20, 1), _event(100, 20, 1, 1802),
+                            _header(30, [1]), _event(None, 30, 1)], 1))
+    for n, part in enumerate((lines[:cut], lines[cut:])):
+        _feed_file(os.path.join(scratch_dir, f"{n}.parquet"), part, 1_700_000_000 + n)
+    players = spark.createDataFrame([{"player_id": 1, "name": "A"}], schemas.PLAYERS)
+    job = LiveFeedJob(spark, players, os.path.join(scratch_dir, "job"))
+    job.run_available(feed_source(spark, os.path.join(scratch_dir, "*.parquet"), max_files_per_trigger=1))
+    assert {(r.match_id, r.normal_passes, r.acc_normal_passes) for r in job.match_metrics().collect()} >= {(10, 1, 1), (20, 1, 1)}
+    rated = {r.match_id for r in job.match_close().collect() if r.rated}
+    assert rated == {r.match_id for r in job.match_ratings().collect()} == {10, 20}
+
+
+def test_queries_take_in_what_the_feed_has_gained(spark, scratch_dir):
+    feed = os.path.join(scratch_dir, "feed_lines.parquet")
+    os.makedirs(feed)
+    spark.createDataFrame([{"player_id": 1, "name": "A"}], schemas.PLAYERS).write.parquet(os.path.join(scratch_dir, "players.parquet"))
+    _feed_file(os.path.join(feed, "a.parquet"), [(1, _header(10, [1])), (2, _event(100, 10, 1))], 1_700_000_000)
+    assert live_queries.feed_parse(spark, scratch_dir).count() == 2
+    _feed_file(os.path.join(feed, "b.parquet"), [(3, _header(20, [1])), (4, _event(101, 20, 1))], 1_700_000_001)
+    assert live_queries.feed_parse(spark, scratch_dir).count() == 4
+    assert live_queries.stream_match_ratings(spark, scratch_dir).count() == 2
+    _feed_file(os.path.join(feed, "a.parquet"), [(1, _header(10, [1]))], 1_700_000_002)
+    assert live_queries.feed_parse(spark, scratch_dir).count() == 3
