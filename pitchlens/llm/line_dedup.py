@@ -3,8 +3,9 @@
 Two lines at most t edits apart share one of t+1 segments unchanged: the edits can't
 touch them all. Every distinct line is indexed by its segments and probes the index
 with those of its own substrings that could be such a segment of a line of equal or
-smaller length. Pairs found are verified with a bit-parallel edit distance that only
-looks at the band of t cells around the diagonal.
+smaller length. Lines that meet there also need nearly the same letters to become a
+pair. Pairs are verified with a bit-parallel edit distance that only looks at the band
+of t cells around the diagonal.
 """
 
 from __future__ import annotations
@@ -62,6 +63,15 @@ def _segment_keys(edits: int) -> list[Column]:
     return own + probes
 
 
+def _odd_letters() -> Column:
+    """Bit c % 64 tells whether a line's characters of code c come to an odd number.
+
+    An edit changes two of these bits at most.
+    """
+    one, start = F.lit(1).cast("long"), F.lit(0).cast("long")
+    return F.aggregate(F.split("line", ""), start, lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", one, F.ascii(c))))
+
+
 def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
     """Edit distance of two strings, or null if it is over `edits` (up to 30).
 
@@ -137,12 +147,18 @@ def similar_lines(lines: DataFrame, edits: int, broadcast_rows: int = 200_000, p
     `lines` has a line's identity h, its text and its length in characters; repeated
     lines count once. Only the texts of lines in some candidate pair are fetched.
     """
-    keys = lines.select("h", F.array(*_segment_keys(edits)).alias("keys")).groupBy("h").agg(F.first("keys").alias("keys"))
-    indexed = keys.select(F.col("h").alias("a"), F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    probing = keys.select(F.col("h").alias("b"), F.explode(F.slice("keys", edits + 2, 10_000)).alias("key")).where("key is not null")
+    keys = (
+        lines.select("h", F.array(*_segment_keys(edits)).alias("keys"), _odd_letters().alias("odd"))
+        .groupBy("h")
+        .agg(F.first("keys").alias("keys"), F.first("odd").alias("odd"))
+    )
+    indexed = keys.select(F.col("h").alias("a"), F.col("odd").alias("odd_a"), F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
+    probing = keys.select(
+        F.col("h").alias("b"), F.col("odd").alias("odd_b"), F.explode(F.slice("keys", edits + 2, 10_000)).alias("probe")
+    ).where("probe is not null")
+    near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
     pairs = materialize(
-        indexed.join(probing, "key")
-        .where("a <> b")
+        indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & near)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
