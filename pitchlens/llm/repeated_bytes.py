@@ -36,7 +36,23 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:])
 
 
-def _smallest_buckets(data: np.ndarray, window: int) -> tuple[np.ndarray, set[int]]:
+def _refined(bucket: np.ndarray, offset: int) -> np.ndarray:
+    """Buckets of longer strings: each refined by the bucket `offset` bytes on."""
+    bucket = (bucket[:-offset] ^ (bucket[:-offset] >> np.uint64(29))) * _ODD + bucket[offset:]
+    return bucket ^ (bucket >> np.uint64(32))
+
+
+def _window_buckets(data: np.ndarray, window: int) -> np.ndarray:
+    """The bucket of each whole window, by doubling; the last step overlaps."""
+    length, bucket = 1, (data.astype(np.uint64) + np.uint64(1)) * _ODD
+    while length < window:
+        step = min(length, window - length)
+        bucket = _refined(bucket, step)
+        length += step
+    return bucket
+
+
+def _smallest_buckets(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of `window` bytes, the smallest bucket of the strings inside.
 
     These strings have the largest power of two of bytes up to a third of the window.
@@ -45,14 +61,13 @@ def _smallest_buckets(data: np.ndarray, window: int) -> tuple[np.ndarray, set[in
     """
     length, bucket = 1, (data.astype(np.uint64) + np.uint64(1)) * _ODD
     while 2 * length <= max(1, window // 3):
-        bucket = (bucket[:-length] ^ (bucket[:-length] >> np.uint64(29))) * _ODD + bucket[length:]
-        bucket ^= bucket >> np.uint64(32)
+        bucket = _refined(bucket, length)
         length *= 2
     inside = window - length + 1
     smallest = _slide(bucket, inside, np.minimum)
     around = np.concatenate([np.zeros(inside - 1, np.uint64), smallest, np.zeros(inside - 1, np.uint64)])
     chosen = bucket[bucket == _slide(around, inside, np.maximum)]
-    return smallest, set(chosen[1:][chosen[1:] == chosen[:-1]].tolist())
+    return smallest, np.unique(chosen[1:][chosen[1:] == chosen[:-1]])
 
 
 def _merged(spans: pd.DataFrame) -> pd.DataFrame:
@@ -76,9 +91,18 @@ def _first_places(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([rows[~again].assign(sure=False), sure])[["bucket", "class", "doc_id", "start", "stop", "inner", "sure"]]
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["bucket", "class", "doc_id", "start", "stop", "inner"])
-    return frame.astype({"bucket": "int64", "class": "int64", "doc_id": "int64", "start": "int64", "stop": "int64", "inner": bool})
+def _frame(parts: list[tuple]) -> pd.DataFrame:
+    """One frame of places from (buckets, classes, doc_id, starts, stops, inner) for each text."""
+    columns = ["bucket", "class", "doc_id", "start", "stop", "inner"]
+    kinds = [np.int64] * 5 + [bool]
+    sizes = [len(part[0]) for part in parts]
+    joined = {}
+    for name, kind, values in zip(columns, kinds, zip(*parts) if parts else [()] * 6):
+        if name == "doc_id":
+            joined[name] = np.repeat(np.array(values, kind), sizes)
+        else:
+            joined[name] = np.concatenate([np.zeros(0, kind), *values]).astype(kind)
+    return pd.DataFrame(joined)
 
 
 def repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
@@ -88,38 +112,36 @@ def repeated_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     a smaller id, or further up in the same one. Spans of a document may overlap.
     """
 
-    def signed(value: int) -> int:
-        return value - (1 << 64) if value >> 63 else value
-
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            parts = []
             for doc, data in zip(batch["doc_id"], batch["data"]):
                 if len(data) < window:
                     continue
                 smallest, close = _smallest_buckets(np.frombuffer(data, np.uint8), window)
-                starts = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, [len(smallest)]]).tolist()
-                buckets = smallest[starts[:-1]].tolist()
-                for bucket, a, b in zip(buckets, starts, starts[1:]):
-                    stop = b - 1 + window
-                    rows.append((signed(bucket), signed(xxhash.xxh64_intdigest(data[a:stop])), doc, a, stop, bucket in close))
-            yield _first_places(_frame(rows))
+                edges = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1, [len(smallest)]])
+                starts, stops, buckets = edges[:-1], edges[1:] - 1 + window, smallest[edges[:-1]]
+                classes = np.array([xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())], np.uint64)
+                inner = np.isin(buckets, close) if len(close) else np.zeros(len(buckets), bool)
+                parts.append((buckets.view(np.int64), classes.view(np.int64), doc, starts, stops, inner))
+            yield _first_places(_frame(parts))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            parts = []
             for doc, data, places in zip(batch["doc_id"], batch["data"], batch["places"]):
-                for place in places:
-                    for a in range(place["start"], place["stop"] - window + 1):
-                        rows.append((signed(xxhash.xxh64_intdigest(data[a : a + window])), 0, doc, a, a + window, False))
-            yield _first_places(_frame(rows))
+                buckets = _window_buckets(np.frombuffer(data, np.uint8), window).view(np.int64)
+                starts = np.concatenate([np.arange(p["start"], p["stop"] - window + 1) for p in places])
+                none = np.zeros(len(starts), np.int64)
+                parts.append((buckets[starts], none, doc, starts, starts + window, none))
+            yield _first_places(_frame(parts))
 
     earlier = F.rank().over(Window.partitionBy("bucket", "class").orderBy("doc_id", "start"))
     whole = Window.partitionBy("bucket")
     sorted_runs = materialize(
         docs.mapInPandas(runs, _PLACES)
-        .withColumn("nth", earlier)
         .withColumn("mixed", F.min("class").over(whole) != F.max("class").over(whole))
+        .withColumn("nth", earlier)  # its classes lie together already
         .where("sure or nth > 1 or mixed or inner")
         .select("doc_id", "start", "stop", (F.col("sure") | (F.col("nth") > 1)).alias("repeat"))
     )
