@@ -1,10 +1,14 @@
 """A byte-level language model: context-tree weighting learned from a whole corpus.
 
 Every byte is eight yes-or-no decisions. For each decision, and each context of the 0
-to 5 bytes before it, Spark counts how often the corpus went either way. A node's
+to 5 bytes before it, the model knows how often the corpus went either way. A node's
 Krichevsky-Trofimov estimate comes from its counts; how much it weighs against those
 of longer contexts comes from how well each explains the corpus, from the longest
 contexts up to none.
+
+Spark counts every string of 6 bytes once and deals the counts out by the last two
+bytes of context: all longer contexts of such a pair form a tree of their own. Only
+contexts of no or one byte, some thousands, are put together at the end.
 """
 
 from __future__ import annotations
@@ -15,12 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.plans.storage import materialize
-
 DEPTH = 5
+_TOP = 2  # contexts shorter than this are put together at the end
 _CHUNK = 4_000_000  # bytes looked at together
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,76 +51,78 @@ def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.concatenate(numbers), np.concatenate(grams)
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, six steps up from x, where it is exact to ten digits."""
-    y, below = x + 6, x
-    for step in range(1, 6):
-        below = below * (x + step)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(below)
+def _mask(depth: int) -> int:
+    """The bits of a node's number that hold `depth` bytes of context and the decisions."""
+    return (1 << (8 * depth + 8)) - 1
 
 
-def _with_evidence(nodes: DataFrame) -> DataFrame:
-    """Add `own`: the log probability that a node's estimator gives its decisions."""
-    no, yes = F.col("no").cast("double"), F.col("yes").cast("double")
-    return nodes.withColumn("own", _log_gamma(no + 0.5) + _log_gamma(yes + 0.5) - math.log(math.pi) - _log_gamma(no + yes + 1))
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series, six steps up from x, where it is exact to ten digits."""
+    y, below = x + 6, x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(below)
 
 
-def learn_nodes(texts: DataFrame) -> DataFrame:
-    """(depth, node, n, chance): every tree node seen in the `text` (binary) of all rows.
+@dataclass
+class _Level:
+    """All nodes of one depth for one of a byte's decisions, in order of their numbers.
 
     `node` holds the context's bytes, then the decisions before this one behind a
-    leading 1. `chance` is that of a yes, mixed over the contexts up to this one.
+    leading 1. `all` is the log probability of what the corpus decided there, mixed
+    over this context and longer ones; `stay` is this context's share in the mixture.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, grams in _grams(batch["text"].tolist()):
-                codes, seen = pd.factorize(grams)
-                yield pd.DataFrame({"gram": seen, "n": np.bincount(codes, minlength=len(seen))})
-
-    grams = texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    byte = F.col("gram").bitwiseAND(F.lit(255).cast("long"))
-    context = F.shiftleft(F.shiftright("gram", 8), 8)
-    decisions = F.array(*[
-        F.struct(
-            context.bitwiseOR(F.shiftright(byte.bitwiseOR(F.lit(256).cast("long")), 8 - i)).alias("node"),
-            F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1).cast("long")).alias("bit"),
-        )
-        for i in range(8)
-    ])
-    leaves = grams.select("n", F.explode(decisions).alias("d")).groupBy("d.node").agg(
-        F.sum(F.col("n") * (1 - F.col("d.bit"))).alias("no"), F.sum(F.col("n") * F.col("d.bit")).alias("yes")
-    )
-    levels = [materialize(_with_evidence(leaves).withColumn("all", F.col("own")).withColumn("stay", F.lit(1.0)))]
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("node").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1).cast("long"))
-        nodes = _with_evidence(
-            levels[-1].groupBy(shorter.alias("node")).agg(F.sum("no").alias("no"), F.sum("yes").alias("yes"), F.sum("all").alias("below"))
-        )
-        best = F.greatest("own", "below")
-        both = best + F.log(F.exp(F.col("own") - best) + F.exp(F.col("below") - best))
-        levels.append(materialize(nodes.withColumn("all", both - math.log(2)).withColumn("stay", F.exp(F.col("own") - both))))
-    estimate = (F.col("yes") + 0.5) / (F.col("no") + F.col("yes") + 1)
-    above, found = None, []
-    for depth, nodes in enumerate(reversed(levels)):
+    node: np.ndarray
+    n: np.ndarray
+    yes: np.ndarray
+    all: np.ndarray
+    stay: np.ndarray
+
+    @classmethod
+    def of(cls, node: np.ndarray, n: np.ndarray, yes: np.ndarray, below: np.ndarray | None = None) -> _Level:
+        """`below` is the log probability that the longer contexts give, if there are any."""
+        own = _log_gamma(n - yes + 0.5) + _log_gamma(yes + 0.5) - math.log(math.pi) - _log_gamma(n + 1)
+        if below is None:
+            return cls(node, n, yes, own, np.ones(len(node)))
+        both = np.logaddexp(own, below)
+        return cls(node, n, yes, both - math.log(2), np.exp(own - both))
+
+    def shorter(self, depth: int) -> _Level:
+        """The level of contexts of `depth` bytes, above this one."""
+        node, up = np.unique(self.node & _mask(depth), return_inverse=True)
+        return _Level.of(node, *(np.bincount(up, values, len(node)) for values in (self.n, self.yes, self.all)))
+
+
+def _mix(levels: list[_Level], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(weight, chance, new) for the nodes of each level, the first of which is at `depth`.
+
+    `weight` is the share that the contexts from the first level to this node have in
+    the mixture, `chance` that of a yes among them. A node is not `new` if its shorter
+    context was only seen as part of it: it has the same counts to tell.
+    """
+    above = None
+    for level in levels:
+        estimate = (level.yes + 0.5) / (level.n + 1)
         if above is None:
-            mixed = nodes.withColumn("sum", F.col("stay") * estimate).withColumn("rest", 1 - F.col("stay"))
+            total, rest, new = np.zeros(len(estimate)), np.ones(len(estimate)), np.ones(len(estimate), bool)
         else:
-            shorter = F.col("node").bitwiseAND(F.lit((1 << (8 * depth)) - 1).cast("long"))
-            mixed = (
-                nodes.withColumn("up", shorter)
-                .join(above.select(F.col("node").alias("up"), F.col("sum").alias("s"), F.col("rest").alias("r")), "up")
-                .withColumn("sum", F.col("s") + F.col("r") * F.col("stay") * estimate)
-                .withColumn("rest", F.col("r") * (1 - F.col("stay")))
-            )
-        above = materialize(mixed.select("node", "sum", "rest", (F.col("no") + F.col("yes")).alias("n"), estimate.alias("estimate")))
-        sure = 1 - F.col("rest")  # what still waits for longer contexts has no say yet
-        chance = F.when(sure > 1e-9, F.col("sum") / sure).otherwise(F.col("estimate"))
-        found.append(above.select(F.lit(depth).alias("depth"), "node", "n", chance.alias("chance")))
-    nodes = found[0]
-    for more in found[1:]:
-        nodes = nodes.union(more)
-    return nodes
+            up = np.searchsorted(above.node, level.node & _mask(depth - 1))
+            total, rest, new = total[up], rest[up], above.n[up] != level.n
+        total, rest = total + rest * level.stay * estimate, rest * (1 - level.stay)
+        weight = 1 - rest
+        yield weight, np.where(weight > 1e-9, total / np.maximum(weight, 1e-9), estimate), new
+        above, depth = level, depth + 1
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[list[_Level]]:
+    """For each of a byte's decisions, the levels from `_TOP` to `DEPTH` bytes of context."""
+    context, byte = grams >> 8 << 8, grams & 255
+    for i in range(8):
+        node, place = np.unique(context | ((byte | 256) >> (8 - i)), return_inverse=True)
+        yes = np.bincount(place, counts * (byte >> (7 - i) & 1), len(node))
+        levels = [_Level.of(node, np.bincount(place, counts, len(node)), yes)]
+        for depth in range(DEPTH - 1, _TOP - 1, -1):
+            levels.insert(0, levels[0].shorter(depth))
+        yield levels
 
 
 def _slots(nodes: np.ndarray, depth: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,24 +134,35 @@ def _slots(nodes: np.ndarray, depth: int, bits: int) -> tuple[np.ndarray, np.nda
 
 @dataclass
 class ContextTree:
-    """A model of fixed size: chances of tree nodes in a hash table of 2**bits slots."""
+    """A model of bounded size: tree nodes in a hash table of 2**bits slots.
+
+    `top_weights` and `top_chances` have the mixture of the shortest contexts, by node.
+    """
 
     bits: int
     checks: np.ndarray
+    weights: np.ndarray
     chances: np.ndarray
+    top_weights: np.ndarray
+    top_chances: np.ndarray
 
     def log10_of(self, grams: np.ndarray) -> np.ndarray:
         """log10 of the chance of each byte after its context (see `_grams`)."""
         byte, total = grams & 255, np.zeros(len(grams))
         for i in range(8):
-            node = ((grams >> 8) << 8) | ((byte | 256) >> (8 - i))
-            chance, open_ = np.full(len(grams), 0.5), np.arange(len(grams))
-            for depth in range(DEPTH, -1, -1):
-                slot, check = _slots(node[open_] & ((1 << (8 * depth + 8)) - 1), depth, self.bits)
+            node = (grams >> 8 << 8) | ((byte | 256) >> (8 - i))
+            weight, chance, open_ = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
+            for depth in range(DEPTH, _TOP - 1, -1):
+                slot, check = _slots(node[open_] & _mask(depth), depth, self.bits)
                 known = self.checks[slot] == check
-                chance[open_[known]] = self.chances[slot[known]]
+                weight[open_[known]], chance[open_[known]] = self.weights[slot[known]], self.chances[slot[known]]
                 open_ = open_[~known]
-            total += np.log10(np.where((byte >> (7 - i)) & 1, chance, 1 - chance))
+            top = node & _mask(_TOP - 1)
+            short, long = self.top_weights[top], (1 - self.top_weights[top]) * weight
+            # What waits for contexts that the model doesn't know has no say.
+            mixed = (short * self.top_chances[top] + long * chance) / np.maximum(short + long, 1e-30)
+            mixed = np.clip(np.where(short + long > 1e-30, mixed, np.where(weight > 0, chance, self.top_chances[top])), 1e-7, 1 - 1e-7)
+            total += np.log10(np.where(byte >> (7 - i) & 1, mixed, 1 - mixed))
         return total
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -158,20 +174,51 @@ class ContextTree:
         return scores
 
 
-def build_tree(nodes: DataFrame, bits: int = 23) -> ContextTree:
-    """The table for `nodes` (see `learn_nodes`). Where two share a slot, the one seen
-    more often stays, and contexts that lose theirs fall back on shorter ones."""
+def learn_tree(texts: DataFrame, bits: int = 22) -> ContextTree:
+    """The model of the `text` (binary) of all rows, in a table of at most 2**bits slots.
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Where two nodes share a slot of the table, the one seen more often stays, and
+    contexts that lose theirs fall back on shorter ones.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for depth, part in batch.groupby("depth"):
-                slot, check = _slots(part["node"].to_numpy(), int(depth), bits)
-                yield pd.DataFrame({"slot": slot, "check": check, "n": part["n"], "chance": part["chance"].astype("float32")})
-
-    best = F.max_by(F.struct("check", "chance"), F.struct("n", "check")).alias("best")
-    table = nodes.mapInPandas(place, "slot int, check int, n long, chance float").groupBy("slot").agg(best)
-    rows = table.select("slot", "best.*").toArrow()
-    slot = rows["slot"].to_numpy()
-    checks, chances = np.zeros(1 << bits, np.int32), np.full(1 << bits, 0.5, np.float32)
-    checks[slot], chances[slot] = rows["check"].to_numpy(), rows["chance"].to_numpy()
-    return ContextTree(bits, checks, np.clip(chances, 1e-7, 1 - 1e-7))
+            for _, grams in _grams(batch["text"].tolist()):
+                codes, seen = pd.factorize(grams)
+                yield pd.DataFrame({"gram": seen, "n": np.bincount(codes, minlength=len(seen))})
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"gram": [], "n": []}, dtype="int64"), *batches])
+        for levels in _levels(rows["gram"].to_numpy(), rows["n"].to_numpy()) if len(rows) else ():
+            for depth, (level, (weight, chance, new)) in enumerate(zip(levels, _mix(levels, _TOP)), _TOP):
+                slot, check = _slots(level.node[new], depth, bits)
+                yield pd.DataFrame({"slot": slot, "check": check, "n": level.n[new], "weight": weight[new], "chance": chance[new], "yes": 0.0, "below": 0.0})
+            top, up = np.unique(levels[0].node & _mask(_TOP - 1), return_inverse=True)
+            n, yes, below = (np.bincount(up, values, len(top)) for values in (levels[0].n, levels[0].yes, levels[0].all))
+            yield pd.DataFrame({"slot": -1 - top, "check": 0, "n": n, "weight": 0.0, "chance": 0.0, "yes": yes, "below": below})
+
+    pair = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * _TOP)) - 1).cast("long"))
+    grams = texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    nodes = grams.repartition(pair).mapInPandas(place, "slot int, check int, n long, weight float, chance float, yes double, below double")
+    best = F.max_by(F.struct("check", "weight", "chance"), F.struct("n", "check")).alias("best")
+    # Slots under 0 are the shortest contexts, whose sums come from several tasks.
+    sums = [F.sum(c).alias(c) for c in ("n", "yes", "below")]
+    found = nodes.groupBy("slot").agg(best, *sums).select("slot", "best.*", "n", "yes", "below").toArrow()
+    slot = found["slot"].to_numpy()
+    # A slot is a number's highest bits: fewer bits make a smaller table for a smaller corpus.
+    fewer = max(0, bits - len(slot).bit_length() - 1)
+    table = {name: np.zeros(1 << (bits - fewer), kind) for name, kind in (("check", np.int32), ("weight", np.float32), ("chance", np.float32))}
+    kept = np.argsort(found["n"].to_numpy(), kind="stable")
+    kept = kept[slot[kept] >= 0]
+    for name, values in table.items():
+        values[slot[kept] >> fewer] = found[name].to_numpy()[kept]  # the last one stays
+
+    top_weights, top_chances = np.zeros(1 << (8 * _TOP)), np.full(1 << (8 * _TOP), 0.5)
+    short = np.flatnonzero(slot < 0)[np.argsort(-slot[slot < 0])]
+    if len(short):
+        level = _Level.of(-1 - slot[short].astype(np.int64), *(found[c].to_numpy()[short].astype(float) for c in ("n", "yes", "below")))
+        levels = [level.shorter(0), level]
+        for level, (weight, chance, _) in zip(levels, _mix(levels, 0)):
+            known = level.node if level is levels[1] else np.concatenate([level.node | c << 8 for c in range(256)])
+            top_weights[known], top_chances[known] = np.resize(weight, len(known)), np.resize(chance, len(known))
+    return ContextTree(bits - fewer, table["check"], table["weight"], table["chance"], top_weights, top_chances)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.context_tree import build_tree, learn_nodes
+from pitchlens.llm.context_tree import learn_tree
 from pitchlens.plans.storage import materialize
 
 _SCORED = "n_tokens long, n_known long, log_counts double, score double, rare array<struct<word: binary, n: long>>"
@@ -34,7 +34,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000, tree_bits: int = 23
+    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000, tree_bits: int = 22
 ) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
@@ -56,7 +56,7 @@ def score_texts(
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, different = total + ends, different + (ends > 0)
     frequent = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(frequent_words).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, build_tree(learn_nodes(learned), tree_bits)))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, learn_tree(learned, tree_bits)))
     complete = different - (ends > 0) <= frequent_words
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

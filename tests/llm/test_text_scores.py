@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlens.llm.context_tree import build_tree, learn_nodes
+from pitchlens.llm.context_tree import learn_tree
 from pitchlens.llm.queries import document_scores
 from pitchlens.llm.text_scores import score_texts
 
@@ -31,7 +31,7 @@ def test_word_score_matches_plain_count(spark, frequent):
 
 def test_chances_of_all_bytes_add_up(spark):
     texts = spark.createDataFrame([(bytearray(b"abracadabra " * 9),), (bytearray(b"banana"),)], "text binary")
-    tree = build_tree(learn_nodes(texts), 16)
+    tree = learn_tree(texts, 16)
     for context in (b"abra", b"\0\0\0\0", b"nana", b"zzzz", b"zbra"):
         grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
         assert (10 ** tree.log10_of(grams)).sum() == pytest.approx(1)
