@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.operators import chemistry as CH
@@ -92,8 +92,15 @@ class MatchArchive:
 
     @cached_property
     def counters(self) -> DataFrame:
+        return self._rostered(self.all_counters)
+
+    def counters_of(self, kind: Column) -> DataFrame:
+        """Rostered counters over the events for which `kind` holds; no others are shuffled."""
+        return self._rostered(CT.match_player_counters(self.events.where(kind)))
+
+    def _rostered(self, counters: DataFrame) -> DataFrame:
         roster = self.players.select("player_id").where(F.col("player_id").isNotNull())
-        return self.all_counters.join(roster, "player_id", "left_semi")
+        return counters.join(roster, "player_id", "left_semi")
 
     @cached_property
     def match_starts(self) -> DataFrame:

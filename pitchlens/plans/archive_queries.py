@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.functions import metrics as M
+from pitchlens.functions import tags as TG
 from pitchlens.operators import chemistry as CH
 from pitchlens.operators import counters as CT
 from pitchlens.operators import events as EV
@@ -93,27 +95,28 @@ def repeated_event_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- counters and ratios ------------------------------------------------------------
 def pass_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.pass_counts(MatchArchive(spark, base_dir).counters)
+    return CT.pass_counts(MatchArchive(spark, base_dir).counters_of(F.col("event_id") == M.PASS))
 
 
 def duel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.duel_counts(MatchArchive(spark, base_dir).counters)
+    return CT.duel_counts(MatchArchive(spark, base_dir).counters_of(F.col("event_id") == M.DUEL))
 
 
 def free_kick_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.free_kick_counts(MatchArchive(spark, base_dir).counters)
+    return CT.free_kick_counts(MatchArchive(spark, base_dir).counters_of(F.col("event_id") == M.FREE_KICK))
 
 
 def shot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.shot_counts(MatchArchive(spark, base_dir).counters)
+    return CT.shot_counts(MatchArchive(spark, base_dir).counters_of(F.col("event_id") == M.SHOT))
 
 
 def foul_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.foul_counts(MatchArchive(spark, base_dir).counters)
+    return CT.foul_counts(MatchArchive(spark, base_dir).counters_of(F.col("event_id") == M.FOUL))
 
 
 def own_goal_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CT.own_goal_counts(MatchArchive(spark, base_dir).counters)
+    own_goal = (F.col("event_id") == M.OWN_GOAL_EVENT) | TG.carries(F.col("tags"), TG.OWN_GOAL)
+    return CT.own_goal_counts(MatchArchive(spark, base_dir).counters_of(own_goal))
 
 
 def pass_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,16 +218,21 @@ def batch_match_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- pairs and chemistry ------------------------------------------------------------------
+def _played(a: MatchArchive) -> DataFrame:
+    """Who took part in each rated match; needs no rating."""
+    return a.rated_participants.select("match_id", "team_id", "player_id")
+
+
 def _rated(a: MatchArchive) -> DataFrame:
     return a.match_ratings.select("match_id", "team_id", "player_id")
 
 
 def teammate_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CH.teammate_pairs(_rated(MatchArchive(spark, base_dir)))
+    return CH.teammate_pairs(_played(MatchArchive(spark, base_dir)))
 
 
 def opponent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CH.opponent_pairs(_rated(MatchArchive(spark, base_dir)))
+    return CH.opponent_pairs(_played(MatchArchive(spark, base_dir)))
 
 
 def pair_rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,7 +254,7 @@ def pair_chemistry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def squad_pair_seed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CH.squad_pair_seed(_rated(MatchArchive(spark, base_dir)))
+    return CH.squad_pair_seed(_played(MatchArchive(spark, base_dir)))
 
 
 def squad_chemistry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,7 +271,7 @@ def teammate_and_opponent_pairs(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def distinct_teammates_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RP.distinct_teammates_approx(CH.teammate_pairs(_rated(MatchArchive(spark, base_dir))))
+    return RP.distinct_teammates_approx(CH.teammate_pairs(_played(MatchArchive(spark, base_dir))))
 
 
 # -- profiles and reports --------------------------------------------------------------------

@@ -49,3 +49,13 @@ def test_counter_scan_prunes_columns_and_aggregates_partially(spark, data_dir):
     assert scans and all("positions" not in s and "event_name" not in s for s in scans)
     assert "partial_count" in plan
     assert "SortAggregate" not in plan
+
+
+def test_other_event_types_are_filtered_in_the_scan(spark, data_dir):
+    plan = plan_text(aq.foul_counts(spark, os.path.join(data_dir, "sf0.001")))
+    assert "EqualTo(event_id,2)" in plan
+
+
+def test_pairs_need_no_stored_ratings(spark, data_dir):
+    plan = plan_text(aq.teammate_pairs(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Scan ExistingRDD" not in plan
