@@ -26,13 +26,13 @@ def _place() -> Column:
     return F.col("doc_id").cast("decimal(38,0)") * F.lit(2**31).cast("decimal(10,0)") + F.col("line_no")
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, line, chars, h) of the lines that are long enough to judge."""
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, line_no, line, chars, h) of the lines that hold more than white space."""
     return (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
         .withColumn("chars", F.length("line"))
-        .where(F.col("chars") >= min_chars)
         .withColumn("h", F.xxhash64("line", "chars"))
     )
 
@@ -186,13 +186,14 @@ def repeated_lines(
     from 0, the earliest line like it, by document id, then line number, and how many
     other line texts are within `max_edits` of it but not equal. Lines are judged
     on the input, so a line may be like one that goes itself. Lines under `min_chars`
-    characters are never repeats: such short ones return by chance. Null texts have no
-    lines; documents with a null id are left out. Rows that share an id are one
-    document of which equal line numbers stand in one place.
+    characters repeat only equal ones: a few edits make another word of them. Lines of
+    white space part the others and are never repeats. Null texts have no lines;
+    documents with a null id are left out. Rows that share an id are one document of
+    which equal line numbers stand in one place.
     """
-    lines = _lines(docs, id_col, text_col, min_chars)
+    lines = _lines(docs, id_col, text_col)
     firsts = materialize(lines.groupBy("h").agg(F.min(_place()).alias("place")))
-    links = materialize(similar_lines(lines, max_edits))
+    links = materialize(similar_lines(lines.where(F.col("chars") >= min_chars), max_edits))
     both = links.select(F.col("a").alias("h"), F.col("b").alias("like"), "distance").union(links.select("b", "a", "distance"))
     nearest = (
         both.join(firsts.select(F.col("h").alias("like"), F.col("place").alias("like_place")), "like")

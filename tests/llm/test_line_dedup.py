@@ -53,7 +53,14 @@ def test_repeats_and_what_stays(spark):
             (4, None, 0), (5, "", 0), (None, line, 0), (-7, "x\n" + other, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line_no int")
     got = {tuple(r) for r in repeated_lines(docs).collect()}
-    assert got == {(1, 2, -7, 1, 0, 0), (2, 1, 1, 0, 2, 1), (3, 0, 1, 0, 0, 1)}
+    assert got == {(1, 2, -7, 1, 0, 0), (2, 0, 1, 1, 0, 0), (2, 1, 1, 0, 2, 1), (3, 0, 1, 0, 0, 1)}
     kept = {r.doc_id: r.text for r in dedup_lines(docs).collect()}
-    assert kept == {1: f"{line}\nshort", 2: "short\nnew and long enough to be judged", 4: None, 5: "", None: line, -7: "x\n" + other}
+    assert kept == {1: f"{line}\nshort", 2: "new and long enough to be judged", 4: None, 5: "", None: line, -7: "x\n" + other}
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+def test_nothing_is_left_of_a_copy_with_short_lines(spark):
+    text = "Contents\n\nA first line that is long enough.\nyes\n \nno"
+    rows = [(1, text), (2, text), (3, "yes\n\nyet\n\nNo")]
+    kept = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: text, 3: "\nyet\n\nNo"}
