@@ -1,10 +1,11 @@
 """Personal data in texts, from fixed formats and from the contexts they stand in.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their formats.
-They seed a search for identifiers of other formats: the word before an identifier
-and its shape make a pattern; patterns are scored by how many of their instances are
-known, instances by their best pattern, in turns. What stands in a pattern of high
-score is taken for an identifier as well.
+They seed a search for identifiers of other formats: the word before an identifier is
+one pattern, that word with the identifier's shape another; patterns are scored by how
+many of their instances are known, instances by their best pattern, in turns. What
+stands in a pattern of high score is taken for an identifier as well, and is known when
+other patterns are scored.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A word without digits, then one with some.
 _MENTION = r"(?<!\S)[^\s0-9]++\s++[^\s0-9]*+[0-9]\S*+"
+_BEFORE = 200  # characters before an identifier in which its context is looked for
 
 
 def _matches(text: Column, pattern: str, hint: Column) -> Column:
@@ -80,25 +82,41 @@ def formatted_data(text: Column) -> Column:
 
 
 def _mentions(text: Column, known: Column, min_digits: int) -> Column:
-    """Array of structs (start, end, pattern, instance, seed) of identifiers in their context."""
+    """Array of structs (start, end, patterns, instance, seed) of identifiers in their context.
 
-    def mention(s: Column, spans: Column) -> Column:
+    Seeds are the known spans, whatever they look like; the others are single tokens of
+    `min_digits` digits or more that touch none of them.
+    """
+
+    def mention(start: Column, end: Column, word: Column, instance: Column, seed: bool) -> Column:
+        shape = F.regexp_replace(F.regexp_replace(instance, "[A-Za-z]+", "a"), "[0-9]+", "9")
+        name = F.regexp_replace(F.lower(word), r"^[^\p{L}]+|[^\p{L}]+$", "")
+        patterns = F.array(F.concat_ws(" ", F.lower(word), shape), F.when(name != "", name))
+        return F.struct(
+            start.alias("start"), end.alias("end"), F.array_compact(patterns).alias("patterns"), instance.alias("instance"), F.lit(seed).alias("seed")
+        )
+
+    def of_span(s: Column) -> Column:
+        # The word before may be followed by a bracket or quote that the identifier stands in.
+        before = F.substring(text, F.greatest(s["start"] - _BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(_BEFORE)))
+        word = F.regexp_extract(before, r"(?<!\S)([^\s0-9]++)\s++[^\s0-9]*+$", 1)
+        return mention(s["start"], s["end"], word, F.substring(text, s["start"] + 1, s["end"] - s["start"]), True)
+
+    def of_token(s: Column) -> Column:
         word, token = F.regexp_extract(s["match"], r"^\S+", 0), F.regexp_extract(s["match"], r"\S+$", 0)
         core = F.regexp_extract(token, r"[A-Za-z0-9+](?:.*[A-Za-z0-9])?", 0)
         start = s["end"] - F.length(token) + F.instr(token, core) - 1
-        shape = F.regexp_replace(F.regexp_replace(core, "[A-Za-z]+", "a"), "[0-9]+", "9")
-        end = start + F.length(core)
-        return F.struct(
-            start.alias("start"),
-            end.alias("end"),
-            F.concat_ws(" ", F.lower(word), shape).alias("pattern"),
-            core.alias("instance"),
-            F.exists(spans, lambda k: (k["start"] < end) & (k["end"] > start)).alias("seed"),
-        )
+        return mention(start, start + F.length(core), word, core, False)
 
     long_enough = F.filter(_matches(text, _MENTION, text.rlike("[0-9]")), lambda s: F.length(_digits(F.regexp_extract(s["match"], r"\S+$", 0))) >= min_digits)
+
+    def both(spans: Column) -> Column:
+        seeds = F.filter(F.transform(spans, of_span), lambda m: ~m["patterns"][0].startswith(" "))  # some word stands before
+        others = F.filter(F.transform(long_enough, of_token), lambda m: ~F.exists(spans, lambda k: (k["start"] < m["end"]) & (k["end"] > m["start"])))
+        return F.concat(seeds, others)
+
     # A one-element array names the known spans, so that they are computed once.
-    return F.transform(F.array(known), lambda spans: F.transform(long_enough, lambda s: mention(s, spans)))[0]
+    return F.transform(F.array(known), both)[0]
 
 
 def reliable_patterns(
@@ -107,18 +125,21 @@ def reliable_patterns(
     """(pattern) with a high score, from `mentions` (pattern, instance, seed).
 
     A pattern scores the mean of its different instances' scores; an instance scores 1
-    if it is a seed anywhere, else what its best pattern scores. Patterns with fewer
-    than `min_seeds` different seeds prove nothing and score 0.
+    if it is a seed anywhere, else what its best pattern scores. Under patterns of a word
+    alone, which say less than those with a shape, only scores of `min_score` or more
+    count. Patterns with fewer than `min_seeds` instances of such a score prove nothing
+    and score 0.
     """
     links = materialize(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
     scores = links.groupBy("instance").agg(F.max(F.col("seed").cast("double")).alias("score"))
+    sure = F.col("score") >= min_score
+    counted = F.when(sure | F.col("pattern").contains(" "), F.col("score")).otherwise(0.0)
     patterns = None
     for _ in range(rounds):
-        seeds = F.count(F.when(F.col("score") == 1, 1))
         patterns = materialize(
             links.join(scores, "instance")
             .groupBy("pattern")
-            .agg(F.when(seeds >= min_seeds, F.avg("score")).otherwise(0.0).alias("trust"))
+            .agg(F.when(F.count_if(sure) >= min_seeds, F.avg(counted)).otherwise(0.0).alias("trust"))
         )
         scores = links.join(patterns, "pattern").groupBy("instance").agg(
             F.greatest(F.max(F.col("seed").cast("double")), F.max("trust")).alias("score")
@@ -139,7 +160,7 @@ def find_personal_data(
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("spans", formatted_data(F.col("text")))
     base = materialize(base.select("doc_id", "spans", _mentions(F.col("text"), F.col("spans"), min_digits).alias("mentions")))
-    mentions = base.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
+    mentions = base.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*", F.explode("m.patterns").alias("pattern"))
     found = (
         mentions.where(~F.col("seed"))
         .join(reliable_patterns(mentions, **scoring), "pattern", "left_semi")

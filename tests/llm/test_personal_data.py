@@ -49,3 +49,14 @@ def test_context_finds_unseen_identifiers(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[50] == [("context", 11, 21)]
     assert got[51] == [] and got[3] == [("ip", 11, 20)]
+
+
+def test_context_finds_new_formats(spark):
+    # Made-up identifiers: numbers with spaces and addresses show what "account" announces,
+    # and the account numbers found by that show what "ledger" does.
+    texts = [f"my account +1 (555) 010-01{i} is open" for i in range(10, 100)] + [f"his account: user{i}@example.com is open" for i in "abc"]
+    texts += [f"an account 12-34567{i} is open" for i in range(5)] + [f"see ledger 12-34567{i} there" for i in range(5)]
+    texts += ["see ledger AB/7654321 there", "about 12-999999 things"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id][s.start : s.end] for r in find_personal_data(docs).collect() for s in r.spans if s.kind == "context"}
+    assert got == {f"12-34567{i}" for i in range(5)} | {"AB/7654321"}
