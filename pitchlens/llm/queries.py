@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlens.llm import (
     decontamination,
+    filter_audit,
     language_id,
     line_dedup,
     packing,
@@ -18,7 +19,9 @@ from pitchlens.llm import (
     simhash_groups,
     text_scores,
     text_tree,
+    vector_codes,
 )
+from pitchlens.plans.storage import stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -136,3 +139,42 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     groups = simhash_groups.simhash_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters.
+
+    A document fails A under 200 words, B if less than half of its words are different ones,
+    C if over 3% of its characters are capitals A-Z, D if it holds a character of `#$%&*|`,
+    and E if a document of smaller id has the same text.
+    """
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    n_words, n_distinct = F.size(words).cast("long"), F.size(F.array_distinct(words)).cast("long")
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", "")).cast("long")
+    tests = {
+        "A": n_words < 200,
+        "B": 100 * n_distinct < 50 * n_words,
+        "C": 100 * capitals > 3 * F.length("text").cast("long"),
+        "D": F.rlike("text", F.lit("[#$%&*|]")),
+    }
+    docs = read_table(spark, folder, "documents").select("doc_id", F.col("lang").alias("part"), "text")
+    labels = read_table(spark, folder, "labels")
+    labelled = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return filter_audit.audit_orders(docs, tests, "E", labelled)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors and those of their labels."""
+    coded = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    rows = stored(coded.rows.select("id", F.col("row.label").alias("label"), code.alias("code"), "error"), "vector_codes")
+    # A label may hold a large part of all vectors, so each sum is joined to several groups of them.
+    groups = 64
+    share = F.pmod(F.xxhash64("id"), F.lit(groups))
+    sums = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    sums = sums.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    sums = sums.withColumnRenamed("label", "summed")
+    same = F.col("label").eqNullSafe(F.col("summed")) & (F.col("share") == F.col("group"))
+    return rows.withColumn("group", share).join(sums, same).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(coded.codebooks_sha256()).alias("codebooks_sha256")
+    )
