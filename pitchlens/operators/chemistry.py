@@ -80,6 +80,18 @@ def chemistry_steps(pair_changes: DataFrame) -> DataFrame:
     )
 
 
+def summed_steps(steps: DataFrame) -> DataFrame:
+    """Per pair: how far its chemistry `moved`, its shared and its teammate matches.
+
+    Partial sums are combined map-side, so the shuffle carries one row per pair and task.
+    """
+    return steps.groupBy("p1", "p2").agg(
+        F.sum("step").alias("moved"),
+        F.count(F.lit(1)).alias("shared_matches"),
+        F.count_if(F.col("relation") == TEAMMATE).alias("teammate_matches"),
+    )
+
+
 def mirror_pairs(df: DataFrame) -> DataFrame:
     """Turn rows keyed by unordered (p1 < p2) into both ordered directions."""
     flipped = df.withColumnRenamed("p1", "_p").withColumnRenamed("p2", "p1").withColumnRenamed("_p", "p2")

@@ -50,6 +50,7 @@ def counter_aggregates() -> list:
         F.count_if(F.col("f_pass")).alias("pass_events"),
         F.count_if(F.col("f_duel")).alias("duel_events"),
         F.count(F.lit(1)).alias("n_events"),
+        F.count("event_uid").alias("n_ids"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     ]
@@ -61,11 +62,11 @@ def finish_counters(df: DataFrame) -> DataFrame:
     return df.withColumn("total_duels", F.col("duels_won") + F.col("duels_neutral") + F.col("duels_lost"))
 
 
-def match_player_counters(events: DataFrame, deduplicate: bool = True) -> DataFrame:
+def match_player_counters(events: DataFrame, deduplicate: bool = True, also_by: tuple[str, ...] = ()) -> DataFrame:
     """All counters per (match_id, player_id) over the given events, in one aggregate.
 
-    Besides the counters it keeps `pass_events`, `duel_events` and `n_events`
-    (events of any type), which decide which keys each per-type view reports,
+    Besides the counters it keeps `pass_events`, `duel_events`, `n_events`
+    (events of any type) and `n_ids` (those with an id), which decide which keys each per-type view reports,
     and the key's `first_seq` and `last_seq`.
 
     Flags are computed from the tags first, so repeated deliveries are
@@ -73,14 +74,14 @@ def match_player_counters(events: DataFrame, deduplicate: bool = True) -> DataFr
     map-side before its shuffle) instead of on whole events. Copies of an
     event share match and player, so de-duplicating on (match_id, player_id,
     event_uid) is the same as on event_uid. Pass `deduplicate=False` for
-    events that are already one row per id.
+    events that are already one row per id. Columns in `also_by` split the keys further.
     """
     flagged = with_counter_flags(
-        events.select("event_uid", "seq", "match_id", "player_id", "event_id", "sub_event_id", "tags")
+        events.select(*also_by, "event_uid", "seq", "match_id", "player_id", "event_id", "sub_event_id", "tags")
     ).drop("tags", "sub_event_id", "event_id")
     if deduplicate:
         flagged = flagged.dropDuplicates(["match_id", "player_id", "event_uid"])
-    return finish_counters(flagged.groupBy("match_id", "player_id").agg(*counter_aggregates()))
+    return finish_counters(flagged.groupBy("match_id", "player_id", *also_by).agg(*counter_aggregates()))
 
 
 def with_ratios(counters: DataFrame, penalty_credit: str = "taken") -> DataFrame:

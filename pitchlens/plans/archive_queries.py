@@ -16,15 +16,17 @@ from pitchlens.operators import events as EV
 from pitchlens.operators import feed_assembly as FA
 from pitchlens.operators import headers as HD
 from pitchlens.operators import matches as MT
+from pitchlens.operators import passing as PS
 from pitchlens.operators import profiles as PR
 from pitchlens.operators import ratings as RT
 from pitchlens.operators import reports as RP
 from pitchlens.operators import running as RN
+from pitchlens.operators import selection as SL
 from pitchlens.operators import standings as ST
 from pitchlens.plans.archive import MatchArchive
 from pitchlens.plans.storage import fresh_dir, stored
 from pitchlens.sources import tables
-from pitchlens.sources.feed_sink import write_feed
+from pitchlens.sources.feed_sink import store_feed, write_feed
 
 
 # -- loads ----------------------------------------------------------------------
@@ -320,14 +322,21 @@ def feed_serialize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_from_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assembles the ordered feed, writes it in the feed's table format and returns its line index."""
-    from pitchlens.plans.storage import fresh_dir
+    a = MatchArchive(spark, base_dir)
+    feed = store_feed(FA.assemble_feed(a.events, a.matches))
+    write_feed(feed, fresh_dir(spark, "feed_lines"))
+    return feed.select("feed_pos", "kind", "match_id", "event_uid", "header_seq")
+
+
+# -- play and selection ---------------------------------------------------------------------------
+def pass_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PS.pass_network(tables.read_match_events(spark, base_dir))
+
 
+def gameweek_eleven(spark: SparkSession, base_dir: str) -> DataFrame:
     a = MatchArchive(spark, base_dir)
-    out = fresh_dir(spark, "feed")
-    FA.assemble_feed(a.events, a.matches).write.mode("overwrite").parquet(f"{out}/assembled")
-    stored = spark.read.parquet(f"{out}/assembled")
-    write_feed(stored, f"{out}/feed_lines")
-    return stored.select("feed_pos", "kind", "match_id", "event_uid", "header_seq")
+    points = SL.gameweek_points(a.scores, a.headers)
+    return SL.best_elevens(points.join(a.players.select("player_id", "role"), "player_id"), "gameweek")
 
 
 # -- standings ------------------------------------------------------------------------------------

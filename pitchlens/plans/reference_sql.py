@@ -3,7 +3,7 @@
 Archive queries keep their SQL in `plans/sql/`, live-feed queries in
 `streaming/sql/`, one `<query>.sql` file each. Shared definitions of each
 family are in that folder's `common.sql` and spliced in where a query file
-says `{common}`. The SQL is an independent statement of the results, used to
+says `{common}`; `{NAME}` stands for the statement of another query. The SQL is an independent statement of the results, used to
 test the Spark queries.
 """
 
@@ -36,4 +36,8 @@ def reference_sql(name: str) -> str:
         common = fh.read()
     with open(os.path.join(folder, f"{name}.sql")) as fh:
         body = fh.read()
-    return body.replace("{common}", common)
+    body = body.replace("{common}", common)
+    for other in _files():
+        if f"{{{other}}}" in body:
+            body = body.replace(f"{{{other}}}", reference_sql(other))
+    return body

@@ -18,18 +18,20 @@ from pitchlens.functions import tags as TG
 
 EVENT = "event"
 HEADER = "header"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHOLE = "line is whole"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add the parsed record `r` and `kind` (event, header or null for a reject)."""
     # The parser stops after the first value, so each line is read as one member of
-    # an object: the member after it shows that the line held nothing more.
+    # an object: the member after it shows that the line held nothing more, and the
+    # number of members that it held no others.
     schema = T.StructType([T.StructField("line", schemas.FEED_RECORD), T.StructField(_WHOLE, T.BooleanType())])
     wrapped = F.concat(F.lit('{"line":'), F.col("value"), F.lit(f',"{_WHOLE}":true}}'))
     parsed = lines.select("seq", "value", F.from_json(wrapped, schema, JSON_OPTIONS).alias("w"))
-    is_object = F.col("w")[_WHOLE] & F.col("value").rlike(r"^[ \t\r\n]*\{")
+    alone = F.size(F.json_object_keys(wrapped)) == 2
+    is_object = F.col("w")[_WHOLE] & F.col("value").rlike(r"^[ \t\r\n]*\{") & alone
     return classify(parsed.select("seq", "value", F.when(is_object, F.col("w.line")).alias("r")))
 
 

@@ -13,17 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.plans.storage import fresh_dir, stored
 from pitchlens.sources import tables
-from pitchlens.streaming.live import LiveFeedJob, feed_source
+from pitchlens.streaming.corrections import compared_ratings, correct_ratings
+from pitchlens.streaming.live import LiveFeedJob, exact_glob, feed_source
 
 _JOBS: dict[tuple[str, str], tuple[LiveFeedJob, set]] = {}
 
 
-def exact_glob(path: str) -> str:
-    """A glob matching exactly `path`: the file stream source needs a folder or a
-    glob, and a table may be stored as a single Parquet file."""
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def live_run(spark: SparkSession, base_dir: str) -> LiveFeedJob:
     """The live job over `base_dir`'s whole feed, up to date with the files there now.
 
@@ -84,3 +79,14 @@ def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_batch_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_run(spark, base_dir).batch_progress()
+
+
+def live_match_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return live_run(spark, base_dir).match_previews()
+
+
+def live_rating_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrects the live ratings by the events that came too late, and shows both."""
+    job = live_run(spark, base_dir)
+    correct_ratings(job)
+    return compared_ratings(job)

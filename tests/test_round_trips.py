@@ -18,7 +18,7 @@ from pitchlens.plans.archive import MatchArchive
 from pitchlens.plans.profile_store import ProfileStore
 from pitchlens.plans.reference_sql import reference_sql
 from pitchlens.sources import tables
-from pitchlens.sources.feed_sink import write_feed
+from pitchlens.sources.feed_sink import store_feed, write_feed
 from pitchlens.streaming import feed as FD
 from pitchlens.streaming.live import LiveFeedJob, feed_source
 
@@ -69,12 +69,13 @@ def test_assembled_feed_keeps_its_order_and_feeds_the_live_job(spark, base, scra
     from pitchlens.operators.feed_assembly import assemble_feed
 
     feed_dir = os.path.join(scratch_dir, "feed")
-    write_feed(assemble_feed(a.events, a.matches), feed_dir, files=4)
-    files = sorted(f for f in os.listdir(feed_dir) if f.endswith(".parquet"))
+    assert write_feed(store_feed(assemble_feed(a.events, a.matches)), feed_dir, lines_per_batch=1000, files_per_batch=3) == 3
+    files = sorted((os.stat(os.path.join(feed_dir, f)).st_mtime_ns, f) for f in os.listdir(feed_dir) if f.endswith(".parquet"))
     seen = []
-    for f in files:
-        seen += [r.seq for r in spark.read.schema(schemas.FEED_LINES).parquet(os.path.join(feed_dir, f)).collect()]
-    assert seen == positions
+    for n in range(0, len(files), 3):  # as a stream takes them: the oldest three at a time
+        paths = [os.path.join(feed_dir, f) for _, f in files[n : n + 3]]
+        seen.append(sorted(r.seq for r in spark.read.schema(schemas.FEED_LINES).parquet(*paths).collect()))
+    assert all(len(batch) == 1000 for batch in seen[:-1]) and sum(seen, []) == positions
 
     job = LiveFeedJob(spark, a.players, os.path.join(scratch_dir, "job"))
     job.run_available(feed_source(spark, feed_dir))

@@ -27,6 +27,7 @@ CHECKED = {
     "stream_metric_updates": "metric_updates",
     "late_events": "late_events",
     "feed_rejects": "feed_rejects",
+    "live_match_preview": "match_previews",
 }
 
 
@@ -147,7 +148,8 @@ def test_only_whole_objects_are_lines_of_the_feed(spark):
     # Made-up damage: text around an object, quotes of the wrong kind, a mistyped id.
     lines = {1: event + "\r", 2: "\t" + event + "\n", 3: f" {header} ", 4: event + event, 5: f"{event},{event}", 6: event + "x",
              7: event.replace('"', "'"), 8: '{"eventId": "x", "wyId": 7}', 9: '{"eventId": null, "wyId": 7}', 10: "[1]", 11: "", 12: event[:-1],
-             13: '{"wyId": 7, "teamsData": {"1": {"formation": {"substitutions": "null"}}}}'}
+             13: '{"wyId": 7, "teamsData": {"1": {"formation": {"substitutions": "null"}}}}', 14: event + ',"x":1', 15: event + ',"line":' + event,
+         16: event.replace('"teamId": 1', '"eventSec": NaN'), 17: event.replace('"teamId": 1', '"eventSec": Infinity')}
     parsed = parse_feed(spark.createDataFrame(list(lines.items()), schemas.FEED_LINES))
     got = {r.seq: r.kind for r in parsed.collect()}
     assert got == {**dict.fromkeys(lines), 1: "event", 2: "event", 3: "header", 9: "header", 13: "header"}
