@@ -110,7 +110,7 @@ def assemble_feed(events: DataFrame, matches: DataFrame) -> DataFrame:
         header_json().alias("value"),
     )
     lines = ev.unionByName(hd).withColumn("_one", F.lit(1).cast("long"))
-    numbered = running_totals(lines, [], "_k", ["_one"])
+    numbered = running_totals(lines, [], "_k", ["_one"], source=events.select((F.col("seq") * 2 + 1).alias("_k")))
     return numbered.select(
         F.col("run__one").alias("feed_pos"), "kind", "match_id", "event_uid", "header_seq", "value"
     )

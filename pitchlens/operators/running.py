@@ -84,14 +84,15 @@ ROSTER_PASS_COLUMNS = {
 }
 
 
-def career_running_pass_accuracy(clean_events: DataFrame, players: DataFrame) -> DataFrame:
+def career_running_pass_accuracy(clean_events: DataFrame, players: DataFrame, events: DataFrame) -> DataFrame:
     """A player's career pass accuracy after each of their clean passes, in `seq`
-    order across matches, starting from the roster's pass totals."""
+    order across matches, starting from the roster's pass totals. `events` is the raw
+    table of `clean_events`, from which the ranges of `seq` are read."""
     base = clean_events.select("event_uid", "seq", "player_id", "event_id", "sub_event_id", "tags", "match_id").where(
         F.col("event_id") == M.PASS
     )
     counted = _as_counts(with_counter_flags(base), PASS_TOTALS).select("event_uid", "seq", "player_id", *PASS_TOTALS)
-    run = running_totals(counted, ["player_id"], "seq", PASS_TOTALS)
+    run = running_totals(counted, ["player_id"], "seq", PASS_TOTALS, source=events)
     start = players.select(
         "player_id", *[F.coalesce(F.col(c), F.lit(0)).alias(f"_s_{k}") for k, c in ROSTER_PASS_COLUMNS.items()]
     )

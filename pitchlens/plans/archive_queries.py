@@ -147,7 +147,7 @@ def running_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def career_running_pass_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     a = MatchArchive(spark, base_dir)
-    return RN.career_running_pass_accuracy(a.clean_events, a.players)
+    return RN.career_running_pass_accuracy(a.clean_events, a.players, a.events)
 
 
 # -- headers and participants ----------------------------------------------------------

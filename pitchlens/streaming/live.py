@@ -381,7 +381,7 @@ class LiveFeedJob:
             named = PV.named_players(announced, self._roster())
             rows = rows.unionByName(named, allowMissingColumns=True).fillna(0, list(_CAREER_FLAGS))
         # Sums within the micro-batch; earlier batches come from the profiles.
-        run = running_totals(rows, ["player_id"], "seq", list(_CAREER_FLAGS), ranges=64)
+        run = running_totals(rows, ["player_id"], "seq", list(_CAREER_FLAGS))
         run = run.join(prev.drop("rating"), "player_id", "left").persist()
         self._write("metric_updates", self._metric_updates(run.where("event_id is not null")), batch_id)
         if announced is not None:
