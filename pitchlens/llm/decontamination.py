@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import unused_name
 from pitchlens.plans.storage import materialize
 
 # Words are runs of digits, letters and non-ASCII characters, A-Z in lower case.
@@ -146,8 +147,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is {remove!r}, not documents or spans")
-    found = find_contamination(docs, benchmark, text_col=text_col, result_col="_found", **options)
-    hits = F.col("_found")["hits"]
+    result = unused_name(docs, "found")
+    found = find_contamination(docs, benchmark, text_col=text_col, result_col=result, **options)
+    hits = F.col(result)["hits"]
     if remove == "documents":
         return found.where(F.size(hits) == 0).select(*docs.columns)
     return found.withColumn(text_col, without_hits(F.col(text_col), hits)).select(*docs.columns)

@@ -25,8 +25,12 @@ _RESULT = "language string, score double, margin double, letters long"
 
 
 def _letters_only(text: str) -> bytes:
-    """Lower-case words joined by single spaces: case, digits and marks tell no language."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip().encode()
+    """Lower-case words joined by single spaces: case, digits and marks tell no language.
+
+    Empty without any letter: signs such as fractions alone are no words.
+    """
+    words = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import unused_name
 from pitchlens.plans.storage import materialize
 
 MAX_EDITS = 30  # the band fits in a long
@@ -228,21 +229,22 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Documents of which nothing is left but white space go, unless they came so.
     """
+    doc, numbers = unused_name(docs, "repeating_doc"), unused_name(docs, "repeated_lines")
     gone = (
         repeated_lines(docs, id_col, text_col, **options)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.collect_set("line_no").alias("_gone"))
+        .groupBy(F.col("doc_id").alias(doc))
+        .agg(F.collect_set("line_no").alias(numbers))
     )
     # The lambdas name the split text, so that it is split once and not for every line.
     kept = F.transform(
         F.array(F.split(text_col, "\n", -1)),
         lambda lines: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda n: F.get(lines, n)
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers)), lambda n: F.get(lines, n)
         ),
     )[0]
     return (
-        docs.join(gone, F.col(id_col) == F.col("_id"), "left")
-        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .where(F.col("_gone").isNull() | F.col(text_col).rlike(r"\S"))
+        docs.join(gone, F.col(id_col) == F.col(doc), "left")
+        .withColumn(text_col, F.when(F.col(numbers).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+        .where(F.col(numbers).isNull() | F.col(text_col).rlike(r"\S"))
         .select(*docs.columns)
     )

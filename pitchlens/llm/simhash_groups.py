@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import unused_name
 from pitchlens.llm.components import connected_components
 from pitchlens.plans.storage import materialize
 
@@ -169,10 +170,11 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id
     id stays, once even if its row is repeated. Rows with a null id all stay.
     """
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    number = unused_name(docs, "copy")
     copy = F.row_number().over(Window.partitionBy(id_col).orderBy(id_col))
     return (
         docs.join(others, id_col, "left_anti")
-        .withColumn("_copy", copy)
-        .where((F.col("_copy") == 1) | F.col(id_col).isNull())
+        .withColumn(number, copy)
+        .where((F.col(number) == 1) | F.col(id_col).isNull())
         .select(*docs.columns)
     )
