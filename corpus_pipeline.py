@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.llm.columns import unused_name
 from pitchlens.llm.decontamination import decontaminate
 from pitchlens.llm.language_id import identify_languages, learn_dictionaries
 from pitchlens.llm.line_dedup import dedup_lines
@@ -22,8 +23,9 @@ from pitchlens.plans.storage import fresh_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = identify_languages(docs, learn_dictionaries(docs), result_col="_identified")
-    return found.where(F.col("_identified.accepted")).select(*docs.columns)
+    result = unused_name(docs, "identified")
+    found = identify_languages(docs, learn_dictionaries(docs), result_col=result)
+    return found.where(F.col(result)["accepted"]).select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
