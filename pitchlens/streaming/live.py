@@ -558,6 +558,14 @@ class LiveFeedJob:
         announced = self._read("announced")
         return self.spark.createDataFrame([], schemas.MATCHES) if announced is None else announced
 
+    def header_lines(self) -> DataFrame:
+        """All valid headers, repeated announcements included."""
+        return self._read("headers")
+
+    def first_deliveries(self) -> DataFrame:
+        """Valid events, each id only from its first line."""
+        return self._read("first")
+
     def event_counts(self) -> DataFrame:
         """Per match and player: first deliveries with an id, all and on time, and late ones with or without."""
         on_time = F.col("on_time")

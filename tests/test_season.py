@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import compare as C
+from pitchlens.operators.headers import first_headers
 from pitchlens.plans.archive import MatchArchive
 from pitchlens.plans.profile_store import ProfileStore
 from pitchlens.plans.reference_sql import reference_sql
 from pitchlens.sources import tables
+from pitchlens.streaming.archiving import append_round
 from pitchlens.streaming.corrections import compared_ratings, correct_ratings, current_pairs, current_ratings
 from pitchlens.streaming.live import LiveFeedJob, exact_glob, feed_source
 from pitchlens.streaming.replay import replay_season, replayed_ratings
@@ -71,6 +73,25 @@ def test_corrections_take_the_place_of_live_ratings_once(spark, data_dir, scratc
     assert C.diff(C.spark_rows(current_pairs(job), ["p1", "p2", "chemistry"]), pairs) == []
 
 
+def test_a_round_is_archived_once(spark, data_dir, scratch_dir):
+    base = os.path.join(data_dir, "odd")
+    job = LiveFeedJob(spark, tables.read_players(spark, base), os.path.join(scratch_dir, "job"))
+    job.run_available(feed_of(spark, base))
+    for name in ("matches", "match_events"):
+        tables.read_table(spark, base, name).write.parquet(tables.table_path(scratch_dir, name))
+    added = append_round(job, scratch_dir)
+    columns = added.columns
+    want = C.duck_rows(C.duck_connection(base), reference_sql("archive_live_round"), columns)
+    assert C.diff(C.spark_rows(added, columns), want) == []
+    sizes = [tables.read_table(spark, scratch_dir, name).count() for name in ("matches", "match_events")]
+    assert append_round(job, scratch_dir).count() == 0
+    assert sizes == [tables.read_table(spark, scratch_dir, name).count() for name in ("matches", "match_events")]
+    # The season's batch jobs now rate the live matches too.
+    live = {r.match_id for r in job.match_ratings().select("match_id").distinct().collect()}
+    assert live <= {r.match_id for r in first_headers(tables.read_matches(spark, scratch_dir)).collect()}
+    assert spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count() >= job.feed_rejects().count()
+
+
 def test_a_state_table_reads_no_more_after_many_batches(spark, scratch_dir):
     start = spark.createDataFrame([(k, 0) for k in range(5)], "k long, v long")
     table, values, done = StateTable(spark, scratch_dir, start, ["k"], every=4), dict.fromkeys(range(5), 0), []
