@@ -7,8 +7,10 @@ of longer contexts comes from how well each explains the corpus, from the longes
 contexts up to none.
 
 Spark counts every string of 6 bytes once and deals the counts out by the last two
-bytes of context: all longer contexts of such a pair form a tree of their own. Only
-contexts of no or one byte, some thousands, are put together at the end.
+bytes of context: all longer contexts of such a pair form a tree of their own, which
+one task builds to price the strings that stand in it. Only contexts of no or one byte,
+some thousands, are put together outside. The tree has a node for every context seen,
+so it grows with the corpus; no task and no broadcast holds all of it.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlens.plans.storage import stored
+
 DEPTH = 5
 _TOP = 2  # contexts shorter than this are put together at the end
-_CHUNK = 4_000_000  # bytes looked at together
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_CHUNK = 1_000_000  # bytes looked at together
+_STRINGS_PER_TASK = 300_000
 
 
 def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -92,24 +97,23 @@ class _Level:
         return _Level.of(node, *(np.bincount(up, values, len(node)) for values in (self.n, self.yes, self.all)))
 
 
-def _mix(levels: list[_Level], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(weight, chance, new) for the nodes of each level, the first of which is at `depth`.
+def _mix(levels: list[_Level], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(weight, chance) for the nodes of each level, the first of which is at `depth`.
 
     `weight` is the share that the contexts from the first level to this node have in
-    the mixture, `chance` that of a yes among them. A node is not `new` if its shorter
-    context was only seen as part of it: it has the same counts to tell.
+    the mixture, `chance` that of a yes among them.
     """
     above = None
     for level in levels:
         estimate = (level.yes + 0.5) / (level.n + 1)
         if above is None:
-            total, rest, new = np.zeros(len(estimate)), np.ones(len(estimate)), np.ones(len(estimate), bool)
+            total, rest = np.zeros(len(estimate)), np.ones(len(estimate))
         else:
             up = np.searchsorted(above.node, level.node & _mask(depth - 1))
-            total, rest, new = total[up], rest[up], above.n[up] != level.n
+            total, rest = total[up], rest[up]
         total, rest = total + rest * level.stay * estimate, rest * (1 - level.stay)
         weight = 1 - rest
-        yield weight, np.where(weight > 1e-9, total / np.maximum(weight, 1e-9), estimate), new
+        yield weight, np.where(weight > 1e-9, total / np.maximum(weight, 1e-9), estimate)
         above, depth = level, depth + 1
 
 
@@ -125,60 +129,81 @@ def _levels(grams: np.ndarray, counts: np.ndarray) -> Iterator[list[_Level]]:
         yield levels
 
 
-def _slots(nodes: np.ndarray, depth: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Table slot and check number of each node."""
-    mixed = (nodes.astype(np.uint64) + (np.uint64(depth + 1) << np.uint64(52))) * _MIX
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * _MIX
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64), (mixed & np.uint64(0x7FFFFFFF)).astype(np.int32) + 1
+def _up(level: _Level) -> pd.DataFrame:
+    """What a pair's shortest level adds to the nodes above it."""
+    node, up = np.unique(level.node & _mask(_TOP - 1), return_inverse=True)
+    return pd.DataFrame({"node": node} | {c: np.bincount(up, getattr(level, v), len(node)) for c, v in (("n", "n"), ("yes", "yes"), ("below", "all"))})
 
 
 @dataclass
-class ContextTree:
-    """A model of bounded size: tree nodes in a hash table of 2**bits slots.
-
-    `top_weights` and `top_chances` have the mixture of the shortest contexts, by node.
-    """
+class ShortContexts:
+    """The mixture over contexts of no and one byte, by node; 1 MB whatever the corpus."""
 
-    bits: int
-    checks: np.ndarray
     weights: np.ndarray
     chances: np.ndarray
-    top_weights: np.ndarray
-    top_chances: np.ndarray
 
-    def log10_of(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each byte after its context (see `_grams`)."""
-        byte, total = grams & 255, np.zeros(len(grams))
-        for i in range(8):
+    @classmethod
+    def of(cls, nodes: pd.DataFrame) -> ShortContexts:
+        """From (node, n, yes, below) of the contexts of one byte."""
+        weights, chances = np.zeros(1 << (8 * _TOP)), np.full(1 << (8 * _TOP), 0.5)
+        if len(nodes):
+            nodes = nodes.sort_values("node")
+            level = _Level.of(nodes["node"].to_numpy(), *(nodes[c].to_numpy(float) for c in ("n", "yes", "below")))
+            levels = [level.shorter(0), level]
+            for level, (weight, chance) in zip(levels, _mix(levels, 0)):
+                # What no context says holds after every byte that has no node of its own.
+                known = level.node if level is levels[1] else np.concatenate([level.node | c << 8 for c in range(256)])
+                weights[known], chances[known] = np.resize(weight, len(known)), np.resize(chance, len(known))
+        return cls(weights, chances)
+
+    def log10_of(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 of the chance of each gram's byte after its context.
+
+        `grams` holds all grams of the corpus with the pairs in it, and how often each
+        occurs; a count of 0 marks those that are only asked for.
+        """
+        byte, total, seen = grams & 255, np.zeros(len(grams)), counts > 0
+        trees = list(_levels(grams[seen], counts[seen])) if seen.any() else [[]] * 8
+        for i, levels in enumerate(trees):
             node = (grams >> 8 << 8) | ((byte | 256) >> (8 - i))
-            weight, chance, open_ = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
-            for depth in range(DEPTH, _TOP - 1, -1):
-                slot, check = _slots(node[open_] & _mask(depth), depth, self.bits)
-                known = self.checks[slot] == check
-                weight[open_[known]], chance[open_[known]] = self.weights[slot[known]], self.chances[slot[known]]
-                open_ = open_[~known]
+            weight, chance = np.zeros(len(grams)), np.zeros(len(grams))
+            for depth, (level, mixed) in enumerate(zip(levels, _mix(levels, _TOP)), _TOP):
+                wanted = node & _mask(depth)
+                at = np.minimum(np.searchsorted(level.node, wanted), len(level.node) - 1)
+                known = level.node[at] == wanted  # the longest known context is the last to stay
+                weight[known], chance[known] = (values[at[known]] for values in mixed)
             top = node & _mask(_TOP - 1)
-            short, long = self.top_weights[top], (1 - self.top_weights[top]) * weight
+            short, long = self.weights[top], (1 - self.weights[top]) * weight
             # What waits for contexts that the model doesn't know has no say.
-            mixed = (short * self.top_chances[top] + long * chance) / np.maximum(short + long, 1e-30)
-            mixed = np.clip(np.where(short + long > 1e-30, mixed, np.where(weight > 0, chance, self.top_chances[top])), 1e-7, 1 - 1e-7)
+            mixed = (short * self.chances[top] + long * chance) / np.maximum(short + long, 1e-30)
+            mixed = np.clip(np.where(short + long > 1e-30, mixed, np.where(weight > 0, chance, self.chances[top])), 1e-7, 1 - 1e-7)
             total += np.log10(np.where(byte >> (7 - i) & 1, mixed, 1 - mixed))
         return total
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the chance of each text and its end."""
-        scores = np.zeros(len(texts))
-        for numbers, grams in _grams(texts):
-            codes, seen = pd.factorize(grams)
-            scores += np.bincount(numbers, self.log10_of(seen)[codes], len(texts))
-        return scores
+
+def distinct_grams(texts: list[bytes]) -> np.ndarray:
+    """Every string of context and byte that stands in `texts`, once, in order."""
+    found = np.zeros(0, np.int64)
+    for _, grams in _grams(texts):
+        found = np.union1d(found, pd.unique(grams))
+    return found
 
 
-def learn_tree(texts: DataFrame, bits: int = 22) -> ContextTree:
-    """The model of the `text` (binary) of all rows, in a table of at most 2**bits slots.
+def log10_of_texts(texts: list[bytes], grams: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """log10 of the chance of each text and its end, from the prices of all their grams."""
+    order, scores = np.argsort(grams), np.zeros(len(texts))
+    grams, prices = grams[order], prices[order]
+    for numbers, found in _grams(texts):
+        codes, seen = pd.factorize(found)
+        scores += np.bincount(numbers, prices[np.searchsorted(grams, seen)][codes], len(texts))
+    return scores
 
-    Where two nodes share a slot of the table, the one seen more often stays, and
-    contexts that lose theirs fall back on shorter ones.
+
+def gram_prices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(gram, price): log10 of the chance of each `gram` of `wanted`, learned from `texts`.
+
+    `texts` has a binary column `text`, of which every row counts. Grams of `texts`
+    that nobody wants may be among the result.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,38 +212,21 @@ def learn_tree(texts: DataFrame, bits: int = 22) -> ContextTree:
                 codes, seen = pd.factorize(grams)
                 yield pd.DataFrame({"gram": seen, "n": np.bincount(codes, minlength=len(seen))})
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"gram": [], "n": []}, dtype="int64"), *batches])
-        for levels in _levels(rows["gram"].to_numpy(), rows["n"].to_numpy()) if len(rows) else ():
-            for depth, (level, (weight, chance, new)) in enumerate(zip(levels, _mix(levels, _TOP)), _TOP):
-                slot, check = _slots(level.node[new], depth, bits)
-                yield pd.DataFrame({"slot": slot, "check": check, "n": level.n[new], "weight": weight[new], "chance": chance[new], "yes": 0.0, "below": 0.0})
-            top, up = np.unique(levels[0].node & _mask(_TOP - 1), return_inverse=True)
-            n, yes, below = (np.bincount(up, values, len(top)) for values in (levels[0].n, levels[0].yes, levels[0].all))
-            yield pd.DataFrame({"slot": -1 - top, "check": 0, "n": n, "weight": 0.0, "chance": 0.0, "yes": yes, "below": below})
+    def add_up(rows: pa.Table) -> pa.Table:
+        parts = [_up(levels[0]) for levels in _levels(rows["gram"].to_numpy(), rows["n"].to_numpy())]
+        return pa.Table.from_pandas(pd.concat(parts).astype({"n": "int64"}), preserve_index=False)
 
+    learned = texts.select("text").mapInPandas(count, "gram long, n long")
+    both = learned.union(wanted.select("gram", F.lit(0).cast("long")))
+    counts = stored(both.groupBy("gram").agg(F.sum("n").alias("n")), "context_tree")
     pair = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * _TOP)) - 1).cast("long"))
-    grams = texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    nodes = grams.repartition(pair).mapInPandas(place, "slot int, check int, n long, weight float, chance float, yes double, below double")
-    best = F.max_by(F.struct("check", "weight", "chance"), F.struct("n", "check")).alias("best")
-    # Slots under 0 are the shortest contexts, whose sums come from several tasks.
-    sums = [F.sum(c).alias(c) for c in ("n", "yes", "below")]
-    found = nodes.groupBy("slot").agg(best, *sums).select("slot", "best.*", "n", "yes", "below").toArrow()
-    slot = found["slot"].to_numpy()
-    # A slot is a number's highest bits: fewer bits make a smaller table for a smaller corpus.
-    fewer = max(0, bits - len(slot).bit_length() - 1)
-    table = {name: np.zeros(1 << (bits - fewer), kind) for name, kind in (("check", np.int32), ("weight", np.float32), ("chance", np.float32))}
-    kept = np.argsort(found["n"].to_numpy(), kind="stable")
-    kept = kept[slot[kept] >= 0]
-    for name, values in table.items():
-        values[slot[kept] >> fewer] = found[name].to_numpy()[kept]  # the last one stays
-
-    top_weights, top_chances = np.zeros(1 << (8 * _TOP)), np.full(1 << (8 * _TOP), 0.5)
-    short = np.flatnonzero(slot < 0)[np.argsort(-slot[slot < 0])]
-    if len(short):
-        level = _Level.of(-1 - slot[short].astype(np.int64), *(found[c].to_numpy()[short].astype(float) for c in ("n", "yes", "below")))
-        levels = [level.shorter(0), level]
-        for level, (weight, chance, _) in zip(levels, _mix(levels, 0)):
-            known = level.node if level is levels[1] else np.concatenate([level.node | c << 8 for c in range(256)])
-            top_weights[known], top_chances[known] = np.resize(weight, len(known)), np.resize(chance, len(known))
-    return ContextTree(bits - fewer, table["check"], table["weight"], table["chance"], top_weights, top_chances)
+    tree = F.pmod(F.xxhash64(pair), F.lit(counts.count() // _STRINGS_PER_TASK + 8)).alias("tree")
+    nodes = counts.where("n > 0").groupBy(tree).applyInArrow(add_up, "node long, n long, yes double, below double")
+    nodes = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n", "yes", "below")])
+    short = ShortContexts.of(nodes.toPandas())  # 65,536 rows at most
+
+    def price(rows: pa.Table) -> pa.Table:
+        grams = rows["gram"].to_numpy()
+        return pa.table({"gram": grams, "price": short.log10_of(grams, rows["n"].to_numpy())})
+
+    return counts.groupBy(tree).applyInArrow(price, "gram long, price double")

@@ -1,7 +1,9 @@
 """Scores of documents under language models learned from part of a corpus.
 
 The context tree gives a text's chance byte by byte; the frequency of its words gives
-a plain score to hold that against.
+a plain score to hold that against. Both models stay in tables that grow with the
+corpus: documents are dealt into blocks, and each block is sent what the models know
+of its own words and strings, once each.
 """
 
 from __future__ import annotations
@@ -11,13 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.llm.context_tree import learn_tree
-from pitchlens.plans.storage import materialize
-
-_SCORED = "n_tokens long, n_known long, log_counts double, score double, rare array<struct<word: binary, n: long>>"
+from pitchlens.llm.context_tree import distinct_grams, gram_prices, log10_of_texts
+from pitchlens.plans.storage import stored
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -34,16 +35,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 200_000, tree_bits: int = 22
+    docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16_000_000
 ) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
     Both models learn from all of `training`, with A-Z in lower case and null texts
     empty; every text ends in one more token. base_score adds log10((c+1)/(N+V+1))
     over the tokens, of which training has N, V different, and c like this one; n_known
-    have c > 0. score is log10 of the text's chance in the context tree. Counts of the
-    `frequent_words` most frequent words go to every task, those of all others are
-    joined. Ids should be unique; rows with a null id keep only what needs no join.
+    have c > 0. score is log10 of the text's chance in the context tree. Ids may be null
+    or repeat. A task holds about `block_bytes` of texts, or one longer text.
     """
 
     def lowered(rows: DataFrame) -> DataFrame:
@@ -52,41 +52,53 @@ def score_texts(
 
     learned = lowered(training)
     ends = learned.count()
-    counts = materialize(count_words(learned))
+    counts = stored(count_words(learned), "word_counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, different = total + ends, different + (ends > 0)
-    frequent = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(frequent_words).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, learn_tree(learned, tree_bits)))
-    complete = different - (ends > 0) <= frequent_words
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, tree = shared.value
-        for batch in batches:
-            texts, rows = batch["text"].tolist(), []
-            for text in texts:
-                words = text.split()
-                found = [known.get(w, 0) for w in words]
-                seen = np.array([*found, ends], np.float64)
-                rare = {} if complete else Counter(w for w, n in zip(words, found) if not n)
-                rows.append((len(seen), int((seen > 0).sum()), float(np.log10(seen + 1).sum()), [{"word": w, "n": n} for w, n in rare.items()]))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "log_counts", "rare"])
-            yield out.assign(doc_id=batch["doc_id"], score=tree.score(texts))[["doc_id", "n_tokens", "n_known", "log_counts", "score", "rare"]]
 
     rows = lowered(docs)
-    scored = materialize(rows.mapInPandas(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORED}"))
-    others = (
-        scored.select("doc_id", F.explode("rare").alias("r"))
-        .select("doc_id", "r.word", F.col("r.n").alias("times"))
-        .join(counts, "word")
-        .groupBy("doc_id")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_counts"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_blocks = max(size // block_bytes, docs.sparkSession.sparkContext.defaultParallelism) + 1
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+
+    def wanted_of(block: pa.Table) -> pa.Table:
+        texts = block["text"].to_pylist()
+        words, grams = list({word for text in texts for word in text.split()}), distinct_grams(texts)
+        number = pa.array(np.full(len(words) + len(grams), block["block"][0].as_py(), np.int32))
+        both = pa.array(words + [None] * len(grams), pa.binary()), pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(grams)])
+        return pa.table([number, *both], ["block", "word", "gram"])
+
+    wanted = stored(rows.groupBy("block").applyInArrow(wanted_of, "block int, word binary, gram long"), "wanted_strings")
+    grams = wanted.where("gram is not null").select("block", "gram")
+    none = F.lit(None)
+    known = (
+        grams.join(gram_prices(learned, grams), "gram")
+        .select("block", none.cast("binary").alias("word"), "gram", F.col("price").alias("value"))
+        .union(wanted.join(counts, "word").select("block", "word", none.cast("long"), F.col("n").cast("double")))
+    )
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        texts = block["text"].to_pylist()
+        words, strings = known.filter(known["word"].is_valid()), known.filter(known["gram"].is_valid())
+        count = dict(zip(words["word"].to_pylist(), words["value"].to_pylist()))
+        seen = [np.array([*(count.get(word, 0) for word in text.split()), ends], np.float64) for text in texts]
+        return pa.table({
+            "doc_id": block["doc_id"],
+            "n_tokens": pa.array([len(n) for n in seen], pa.int64()),
+            "n_known": pa.array([int((n > 0).sum()) for n in seen], pa.int64()),
+            "log_counts": pa.array([float(np.log10(n + 1).sum()) for n in seen], pa.float64()),
+            "score": log10_of_texts(texts, strings["gram"].to_numpy(), strings["value"].to_numpy()),
+        })
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    scored = rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, log_counts double, score double"
     )
-    all_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0.0))
-    return scored.join(others, "doc_id", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (all_counts - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),
         "score",
     )
