@@ -8,7 +8,7 @@ contexts up to none.
 
 Spark counts every string of 6 bytes once and deals the counts out by the last two
 bytes of context: all longer contexts of such a pair form a tree of their own, which
-one task builds to price the strings that stand in it. Only contexts of no or one byte,
+a task builds alone to price the strings that stand in it. Only contexts of no or one byte,
 some thousands, are put together outside. The tree has a node for every context seen,
 so it grows with the corpus; no task and no broadcast holds all of it.
 """
@@ -22,15 +22,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.plans.storage import stored
-
 DEPTH = 5
 _TOP = 2  # contexts shorter than this are put together at the end
 _CHUNK = 1_000_000  # bytes looked at together
-_STRINGS_PER_TASK = 300_000
 
 
 def _grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,17 +153,15 @@ class ShortContexts:
                 weights[known], chances[known] = np.resize(weight, len(known)), np.resize(chance, len(known))
         return cls(weights, chances)
 
-    def log10_of(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of the chance of each gram's byte after its context.
+    def log10_of(self, asked: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """log10 of the chance of each asked gram's byte after its context.
 
-        `grams` holds all grams of the corpus with the pairs in it, and how often each
-        occurs; a count of 0 marks those that are only asked for.
+        `grams` and `counts` are all of the corpus that share a pair with one that is asked.
         """
-        byte, total, seen = grams & 255, np.zeros(len(grams)), counts > 0
-        trees = list(_levels(grams[seen], counts[seen])) if seen.any() else [[]] * 8
-        for i, levels in enumerate(trees):
-            node = (grams >> 8 << 8) | ((byte | 256) >> (8 - i))
-            weight, chance = np.zeros(len(grams)), np.zeros(len(grams))
+        byte, total = asked & 255, np.zeros(len(asked))
+        for i, levels in enumerate(_levels(grams, counts) if len(grams) else [[]] * 8):
+            node = (asked >> 8 << 8) | ((byte | 256) >> (8 - i))
+            weight, chance = np.zeros(len(asked)), np.zeros(len(asked))
             for depth, (level, mixed) in enumerate(zip(levels, _mix(levels, _TOP)), _TOP):
                 wanted = node & _mask(depth)
                 at = np.minimum(np.searchsorted(level.node, wanted), len(level.node) - 1)
@@ -199,12 +194,15 @@ def log10_of_texts(texts: list[bytes], grams: np.ndarray, prices: np.ndarray) ->
     return scores
 
 
-def gram_prices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(gram, price): log10 of the chance of each `gram` of `wanted`, learned from `texts`.
+def part_of(gram: Column | np.ndarray, parts: int) -> Column | np.ndarray:
+    """Which of `parts` a gram belongs to; those with the same last two bytes of context stay together."""
+    if isinstance(gram, Column):
+        return F.shiftright(gram, 8).bitwiseAND(F.lit((1 << (8 * _TOP)) - 1).cast("long")) % parts
+    return (gram >> 8 & ((1 << (8 * _TOP)) - 1)) % parts
 
-    `texts` has a binary column `text`, of which every row counts. Grams of `texts`
-    that nobody wants may be among the result.
-    """
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(gram, n) over the `text` (binary) of all rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -212,21 +210,15 @@ def gram_prices(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 codes, seen = pd.factorize(grams)
                 yield pd.DataFrame({"gram": seen, "n": np.bincount(codes, minlength=len(seen))})
 
+    return texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def short_contexts(counts: DataFrame, parts: int) -> ShortContexts:
+    """The top of the tree from `counts` (gram, n), worked out in `parts` parts."""
+
     def add_up(rows: pa.Table) -> pa.Table:
-        parts = [_up(levels[0]) for levels in _levels(rows["gram"].to_numpy(), rows["n"].to_numpy())]
-        return pa.Table.from_pandas(pd.concat(parts).astype({"n": "int64"}), preserve_index=False)
-
-    learned = texts.select("text").mapInPandas(count, "gram long, n long")
-    both = learned.union(wanted.select("gram", F.lit(0).cast("long")))
-    counts = stored(both.groupBy("gram").agg(F.sum("n").alias("n")), "context_tree")
-    pair = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * _TOP)) - 1).cast("long"))
-    tree = F.pmod(F.xxhash64(pair), F.lit(counts.count() // _STRINGS_PER_TASK + 8)).alias("tree")
-    nodes = counts.where("n > 0").groupBy(tree).applyInArrow(add_up, "node long, n long, yes double, below double")
-    nodes = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n", "yes", "below")])
-    short = ShortContexts.of(nodes.toPandas())  # 65,536 rows at most
-
-    def price(rows: pa.Table) -> pa.Table:
-        grams = rows["gram"].to_numpy()
-        return pa.table({"gram": grams, "price": short.log10_of(grams, rows["n"].to_numpy())})
-
-    return counts.groupBy(tree).applyInArrow(price, "gram long, price double")
+        nodes = [_up(levels[0]) for levels in _levels(rows["gram"].to_numpy(), rows["n"].to_numpy())]
+        return pa.Table.from_pandas(pd.concat(nodes).astype({"n": "int64"}), preserve_index=False)
+
+    nodes = counts.groupBy(part_of(F.col("gram"), parts).alias("part")).applyInArrow(add_up, "node long, n long, yes double, below double")
+    return ShortContexts.of(nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n", "yes", "below")]).toPandas())  # 65,536 rows at most

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlens.llm.context_tree import gram_prices
+from pitchlens.llm.context_tree import count_grams, short_contexts
 from pitchlens.llm.queries import document_scores
 from pitchlens.llm.text_scores import score_texts
 
@@ -69,9 +69,9 @@ def _mixture(texts: list[bytes], context: bytes, byte: int, depth: int = 5) -> f
 
 
 def _prices(spark, texts, grams):
-    wanted = spark.createDataFrame([(g,) for g in grams], "gram long")
-    learned = spark.createDataFrame([(bytearray(t),) for t in texts], "text binary")
-    return {r.gram: r.price for r in gram_prices(learned, wanted).collect()}
+    counts = count_grams(spark.createDataFrame([(bytearray(t),) for t in texts], "text binary"))
+    known = counts.toPandas()
+    return dict(zip(grams, short_contexts(counts, 3).log10_of(np.array(grams), known["gram"].to_numpy(), known["n"].to_numpy())))
 
 
 def test_mixture_matches_its_definition(spark):
