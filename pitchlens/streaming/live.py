@@ -78,6 +78,7 @@ RATING_COLUMNS = [c for c in MATCH_METRIC_COLUMNS[:2]] + ["team_id"] + MATCH_MET
 PROFILE_STATE = [*schemas.PROFILE_COLUMNS, *SIDE_COUNTERS]
 PAIR_STATE = ["p1", "p2", "chemistry", "shared_matches", "teammate_matches"]
 FLUSH = "flush"
+LINES_PER_TASK = 200_000
 # Running sum -> flag that it counts, for the career ratios.
 _CAREER_FLAGS = {
     "acc_normal": "f_acc_normal",
@@ -92,6 +93,13 @@ _CAREER_FLAGS = {
     "pen": "f_penalty",
     "pen_goal": "f_penalty_goal",
 }
+# What the career ratios need of a profile.
+_CAREER_STATE = [
+    *[f"num_{n}_pass" for n in ("acc_normal", "acc_key", "normal", "key")],
+    "pass_acc",
+    "duel_eff",
+    *SIDE_COUNTERS,
+]
 
 
 def feed_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -224,9 +232,12 @@ class LiveFeedJob:
         """Handle one micro-batch of feed lines (the `foreachBatch` function)."""
         started = time.time()
         before = self.finished(below=batch_id)
-        # A micro-batch may come from a single file; parsing is spread over all cores.
-        lines = batch.select("seq", "value").repartition(self.spark.sparkContext.defaultParallelism)
-        parsed = FD.parse_feed(lines).persist()
+        # A micro-batch may come from a single file; parsing is spread over all cores, and over
+        # more tasks the more lines there are.
+        parts = max(self.spark.sparkContext.defaultParallelism, batch.count() // LINES_PER_TASK + 1)
+        parsed = FD.parse_feed(batch.select("seq", "value").repartition(parts))
+        # Stored, not cached: each reader below takes only the columns it needs.
+        parsed = self._write("parsed", parsed.withColumn("value", F.when(F.col("kind").isNull(), F.col("value"))), batch_id)
         self._write("rejects", FD.feed_rejects(parsed), batch_id)
         headers = self._write("headers", FD.feed_headers(parsed), batch_id)
         events = self._write("events", FD.feed_events(parsed), batch_id)
@@ -241,7 +252,6 @@ class LiveFeedJob:
             span_of(F.when(F.col("kind") == FD.HEADER, F.col("r.wyId"))).alias("announced"),
             span_of(F.when(is_event, F.col("r.matchId"))).alias("counters"),
         ).first().asDict(recursive=True)
-        parsed.unpersist()
         spans = {name: stats.pop(name) for name in ("first", "announced", "counters")}
 
         first = self._write("first", self._first_deliveries(events, spans["first"], before), batch_id)
@@ -382,7 +392,7 @@ class LiveFeedJob:
             rows = rows.unionByName(named, allowMissingColumns=True).fillna(0, list(_CAREER_FLAGS))
         # Sums within the micro-batch; earlier batches come from the profiles.
         run = running_totals(rows, ["player_id"], "seq", list(_CAREER_FLAGS))
-        run = run.join(prev.drop("rating"), "player_id", "left").persist()
+        run = run.join(prev.select("player_id", *_CAREER_STATE), "player_id", "left").persist()
         self._write("metric_updates", self._metric_updates(run.where("event_id is not null")), batch_id)
         if announced is not None:
             closes = closed.select("match_id", "closed_by_seq")

@@ -14,7 +14,7 @@ import compare as C
 from pitchlens import schemas
 from pitchlens.plans.reference_sql import reference_sql
 from pitchlens.sources import tables
-from pitchlens.streaming import live_queries
+from pitchlens.streaming import live, live_queries
 from pitchlens.streaming.feed import parse_feed
 from pitchlens.streaming.live import LiveFeedJob, feed_source
 
@@ -181,3 +181,14 @@ def test_queries_take_in_what_the_feed_has_gained(spark, scratch_dir):
     assert live_queries.stream_match_ratings(spark, scratch_dir).count() == 2
     _feed_file(os.path.join(feed, "a.parquet"), [(1, _header(10, [1]))], 1_700_000_002)
     assert live_queries.feed_parse(spark, scratch_dir).count() == 3
+
+
+def test_large_batches_are_parsed_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(live, "LINES_PER_TASK", 10)
+    players = spark.createDataFrame([], schemas.PLAYERS)
+    job = live.LiveFeedJob(spark, players, scratch_dir)
+    # Made-up lines that hold no record.
+    job.process_batch(spark.range(1, 601).selectExpr("id AS seq", "'{}' AS value"), 0)
+    assert job.feed_rejects().count() == 600
+    parsed = spark.read.parquet(job.path("parsed", 0))
+    assert parsed.select("_metadata.file_path").distinct().count() > 50
