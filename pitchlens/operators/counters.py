@@ -8,11 +8,14 @@ and filter that one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions import metrics as M
 from pitchlens.operators.events import with_counter_flags
+from pitchlens.operators.ordering import without_copies
 
 PASS_COUNTERS = ["normal_passes", "key_passes", "acc_normal_passes", "acc_key_passes"]
 DUEL_COUNTERS = ["duels_won", "duels_neutral", "duels_lost", "total_duels"]
@@ -69,18 +72,23 @@ def match_player_counters(events: DataFrame, deduplicate: bool = True, also_by:
     (events of any type) and `n_ids` (those with an id), which decide which keys each per-type view reports,
     and the key's `first_seq` and `last_seq`.
 
-    Flags are computed from the tags first, so repeated deliveries are
-    dropped on narrow rows of ids and booleans (a hash aggregate, de-duplicated
-    map-side before its shuffle) instead of on whole events. Copies of an
-    event share match and player, so de-duplicating on (match_id, player_id,
-    event_uid) is the same as on event_uid. Pass `deduplicate=False` for
+    Flags are computed from the tags first and packed into one number, so repeated
+    deliveries are dropped on rows of five integers instead of on whole events. Copies
+    of an event share match and player, so de-duplicating on (match_id, player_id,
+    event_uid) is the same as on event_uid, and one shuffle on match and player serves
+    it and the counts. Copies are found by sorting, which needs less memory than a hash
+    table of all ids. Pass `deduplicate=False` for
     events that are already one row per id. Columns in `also_by` split the keys further.
     """
     flagged = with_counter_flags(
         events.select(*also_by, "event_uid", "seq", "match_id", "player_id", "event_id", "sub_event_id", "tags")
     ).drop("tags", "sub_event_id", "event_id")
     if deduplicate:
-        flagged = flagged.dropDuplicates(["match_id", "player_id", "event_uid"])
+        flags = [c for c in flagged.columns if c.startswith("f_")]
+        packed = reduce(Column.bitwiseOR, [F.when(F.col(f), 1 << i).otherwise(0) for i, f in enumerate(flags)])
+        keys = ["match_id", "player_id"]
+        once = flagged.select(*keys, *also_by, "event_uid", "seq", packed.alias("_flags")).repartition(*keys)
+        flagged = without_copies(once, keys, ["event_uid"]).withColumns({f: F.col("_flags").bitwiseAND(1 << i) != 0 for i, f in enumerate(flags)})
     return finish_counters(flagged.groupBy("match_id", "player_id", *also_by).agg(*counter_aggregates()))
 
 

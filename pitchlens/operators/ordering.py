@@ -39,6 +39,16 @@ def range_of(df: DataFrame, order_col: str, source: DataFrame | None = None) ->
     return F.aggregate(F.array(*[F.lit(n) for n in steps]), F.lit(0), step)
 
 
+def without_copies(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row for each distinct combination of `keys` and `order`, nulls being equal.
+
+    The rows of each group of `keys` are sorted by `order`, so that copies are neighbors.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    marked = df.withColumn("_before", F.lag(F.struct(*order)).over(w))
+    return marked.where(~F.col("_before").eqNullSafe(F.struct(*order))).drop("_before")
+
+
 def with_neighbors(
     df: DataFrame, order_col: str, cols: list[str], source: DataFrame | None = None
 ) -> DataFrame:

@@ -9,7 +9,9 @@ import os
 
 import pytest
 
+from pitchlens.operators.feed_assembly import assemble_feed
 from pitchlens.plans import archive_queries as aq
+from pitchlens.plans.archive import MatchArchive
 
 CHECKED = [
     "pass_counts",
@@ -29,13 +31,17 @@ CHECKED = [
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
+def simple_plan(df) -> str:
+    return plan_text(df, "simple")
+
+
 @pytest.mark.parametrize("name", CHECKED)
 def test_no_python_or_cartesian_operators(spark, data_dir, name):
     plan = plan_text(getattr(aq, name)(spark, os.path.join(data_dir, "sf0.001")))
@@ -59,3 +65,8 @@ def test_other_event_types_are_filtered_in_the_scan(spark, data_dir):
 def test_pairs_need_no_stored_ratings(spark, data_dir):
     plan = plan_text(aq.teammate_pairs(spark, os.path.join(data_dir, "sf0.001")))
     assert "Scan ExistingRDD" not in plan
+
+
+def test_counters_need_one_shuffle(spark, data_dir):
+    a = MatchArchive(spark, os.path.join(data_dir, "sf0.001"))
+    assert simple_plan(a.all_counters).count("Exchange hashpartitioning") == 1
