@@ -4,12 +4,12 @@ in feed order, each valid header just before its match's first event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlens.operators.events import distinct_events
 from pitchlens.operators.headers import first_headers
-from pitchlens.operators.ordering import running_totals
+from pitchlens.operators.ordering import range_of, without_copies
 
 # Keep explicit nulls, so a parsed line gives null rather than a missing key.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -89,18 +89,18 @@ def assemble_feed(events: DataFrame, matches: DataFrame) -> DataFrame:
     each match with events and a header gets its valid header once, just
     before its smallest-seq event. Positions come from a running count over
     the order key 2 * seq (+1 for events), computed range by range so no
-    single task holds the whole feed.
+    single task holds the whole feed. Copies of an event share their `seq` and so
+    their range: the shuffle by range serves to drop them as well.
     """
-    uniq = distinct_events(events)
-    ev = uniq.select(
+    ev = events.select(
         (F.col("seq") * 2 + 1).alias("_k"),
         F.lit("event").alias("kind"),
         "match_id",
         "event_uid",
         F.lit(None).cast("bigint").alias("header_seq"),
-        event_json(uniq).alias("value"),
+        event_json(events).alias("value"),
     )
-    starts = uniq.groupBy("match_id").agg(F.min("seq").alias("_first_seq"))
+    starts = events.groupBy("match_id").agg(F.min("seq").alias("_first_seq"))
     hd = first_headers(matches).join(starts, "match_id").select(
         (F.col("_first_seq") * 2).alias("_k"),
         F.lit("header").alias("kind"),
@@ -109,8 +109,14 @@ def assemble_feed(events: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("seq").alias("header_seq"),
         header_json().alias("value"),
     )
-    lines = ev.unionByName(hd).withColumn("_one", F.lit(1).cast("long"))
-    numbered = running_totals(lines, [], "_k", ["_one"], source=events.select((F.col("seq") * 2 + 1).alias("_k")))
-    return numbered.select(
-        F.col("run__one").alias("feed_pos"), "kind", "match_id", "event_uid", "header_seq", "value"
+    lines = ev.unionByName(hd)
+    place = range_of(lines, "_k", events.select((F.col("seq") * 2 + 1).alias("_k")))
+    lines = without_copies(lines.withColumn("_r", F.lit(0) if place is None else place), ["_r"], ["_k", "event_uid"])
+    # A few ranges per shuffle partition: numbering them in one task is bounded.
+    sizes = lines.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.count(F.lit(1)).over(Window.partitionBy("_r").orderBy("_k"))
+    return lines.withColumn("_within", within).join(F.broadcast(offsets), "_r").select(
+        (F.col("_offset") + F.col("_within")).alias("feed_pos"), "kind", "match_id", "event_uid", "header_seq", "value"
     )

@@ -11,8 +11,11 @@ LINES_PER_BATCH = 50_000_000
 
 
 def store_feed(feed: DataFrame) -> DataFrame:
-    """Store an assembled feed sorted by position, so that any range of lines is read without the rest."""
-    return stored(feed.repartitionByRange("feed_pos").sortWithinPartitions("feed_pos"), "feed")
+    """Store an assembled feed, each file sorted by position, so that any range of lines is read without most of the rest.
+
+    Assembling leaves whole ranges of lines together, which are not shuffled again.
+    """
+    return stored(feed.sortWithinPartitions("feed_pos"), "feed")
 
 
 def write_feed(feed: DataFrame, path: str, lines_per_batch: int = LINES_PER_BATCH, files_per_batch: int | None = None) -> int:

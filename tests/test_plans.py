@@ -70,3 +70,8 @@ def test_pairs_need_no_stored_ratings(spark, data_dir):
 def test_counters_need_one_shuffle(spark, data_dir):
     a = MatchArchive(spark, os.path.join(data_dir, "sf0.001"))
     assert simple_plan(a.all_counters).count("Exchange hashpartitioning") == 1
+
+
+def test_feed_lines_are_not_shuffled_by_event(spark, data_dir):
+    a = MatchArchive(spark, os.path.join(data_dir, "sf0.001"))
+    assert "hashpartitioning(event_uid" not in simple_plan(assemble_feed(a.events, a.matches))
