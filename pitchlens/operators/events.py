@@ -47,11 +47,12 @@ def known_player_events(events: DataFrame, players: DataFrame) -> DataFrame:
     The roster semi-join runs first, so events of player 0 (about a tenth of
     the archive) and unknown ids are dropped before the de-duplication
     shuffle. Copies share their player, so the order does not change the
-    result. The roster is broadcast only when its estimated size is below
+    result. Whole events are shuffled first and sorted once, in partitions of
+    bounded size, instead of before the shuffle as well. The roster is broadcast only when its estimated size is below
     `spark.sql.autoBroadcastJoinThreshold`; above it Spark falls back to a
     sort-merge semi-join.
     """
-    return distinct_events(rostered_events(events, players))
+    return distinct_events(rostered_events(events, players).repartition("event_uid"))
 
 
 def event_tags(events: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ def test_counters_need_one_shuffle(spark, data_dir):
     assert simple_plan(a.all_counters).count("Exchange hashpartitioning") == 1
 
 
+def test_whole_events_are_sorted_once(spark, data_dir):
+    plan = simple_plan(aq.known_player_events(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Sort [") == 1
+
+
 def test_feed_lines_are_not_shuffled_by_event(spark, data_dir):
     a = MatchArchive(spark, os.path.join(data_dir, "sf0.001"))
     assert "hashpartitioning(event_uid" not in simple_plan(assemble_feed(a.events, a.matches))
