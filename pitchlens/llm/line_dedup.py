@@ -3,9 +3,9 @@
 Two lines at most t edits apart share one of t+1 segments unchanged: the edits can't
 touch them all. Every distinct line is indexed by its segments and probes the index
 with those of its own substrings that could be such a segment of a line of equal or
-smaller length. Lines that meet there also need nearly the same letters to become a
-pair. Pairs are verified with a bit-parallel edit distance that only looks at the band
-of t cells around the diagonal.
+smaller length. Lines that meet there become a pair; where many lines share a segment,
+only those of nearly the same text do. Pairs are verified with a bit-parallel edit
+distance that only looks at the band of t cells around the diagonal.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.llm.columns import unused_name
-from pitchlens.plans.storage import materialize
+from pitchlens.plans.storage import materialize, stored
 
 MAX_EDITS = 30  # the band fits in a long
 
@@ -142,36 +142,65 @@ def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
     return bind(bind(sides, distance), lambda d: F.when(d <= edits, d.cast("int")))
 
 
+def candidate_pairs(lines: DataFrame, edits: int, crowd: int = 32, shares: int = 8) -> DataFrame:
+    """(a, b): pairs of distinct lines that hold every pair 1 to `edits` edits apart, once each.
+
+    Lines that share a segment are a pair. That is too weak a test for a segment that over
+    `crowd` lines have, such as those of a long line of which many copies differ by a word:
+    they would make rows by the square of their number. Lines that meet in such a segment
+    bring their texts instead and are compared there, in `shares` parts for each segment,
+    so that only lines within `edits` become rows.
+    """
+    segment_keys, k = _segment_keys(edits), edits + 1
+    own = lines.select("h", F.explode(F.array(*segment_keys[:k])).alias("key"))
+    held = own.groupBy("key").agg(F.count("*").alias("n"), F.min("h").alias("low"), F.max("h").alias("high"))
+    crowded = stored(held.where((F.col("n") > crowd) & (F.col("low") != F.col("high"))).select("key"), "crowded_segments")
+
+    pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    keys = lines.select("h", F.array(*segment_keys).alias("keys")).groupBy("h").agg(F.first("keys").alias("keys"))
+    indexed = keys.select(F.col("h").alias("a"), F.explode(F.slice("keys", 1, k)).alias("key"))
+    probing = keys.select(F.col("h").alias("b"), F.explode(F.slice("keys", k + 1, 10_000)).alias("probe")).where("probe is not null")
+    # A crowded segment stands in the index once, without a line: who looks for it is noted as (b, b).
+    indexed = indexed.join(crowded, "key", "left_anti").select("a", "key").union(crowded.select(F.lit(None).cast("long"), "key"))
+    other = F.col("a").isNull() | (F.col("a") != F.col("b"))
+    met = materialize(indexed.join(probing, (F.col("key") == F.col("probe")) & other).select(*pair).distinct())
+    pairs = met.where("a <> b")
+    if crowded.isEmpty():
+        return pairs
+
+    meeting = stored(met.where("a = b").select(F.col("a").alias("h")), "lines_in_crowds")
+    texts = materialize(
+        lines.join(meeting, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"), F.first("chars").alias("chars"))
+    )
+    keys = texts.select("h", "line", F.array(*segment_keys).alias("keys"))
+    indexed = keys.select(F.col("h").alias("a"), F.col("line").alias("x"), F.explode(F.slice("keys", 1, k)).alias("key"))
+    probing = keys.select(F.col("h").alias("b"), F.col("line").alias("y"), F.explode(F.slice("keys", k + 1, 10_000)).alias("key"))
+    indexed = indexed.join(crowded, "key", "left_semi").withColumn("share", F.pmod("a", F.lit(shares)).cast("int"))
+    probing = probing.join(crowded, "key", "left_semi").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    indexed, probing = indexed.alias("i"), probing.alias("p")
+    together = (F.col("i.key") == F.col("p.key")) & (F.col("i.share") == F.col("p.share"))
+    alike = (F.col("a") != F.col("b")) & (F.levenshtein("x", "y", edits) >= 0)
+    return materialize(pairs.union(indexed.join(probing, together & alike).select(*pair)).distinct())
+
+
 def similar_lines(lines: DataFrame, edits: int, broadcast_rows: int = 200_000, pairs_per_task: int = 2_000) -> DataFrame:
     """(a, b, distance): the pairs of distinct lines 1 to `edits` edits apart, once each.
 
     `lines` has a line's identity h, its text and its length in characters; repeated
-    lines count once. Only the texts of lines in some candidate pair are fetched.
+    lines count once. Only the texts of lines in some candidate pair are fetched, and
+    only pairs of nearly the same letters are aligned.
     """
-    keys = (
-        lines.select("h", F.array(*_segment_keys(edits)).alias("keys"), _odd_letters().alias("odd"))
-        .groupBy("h")
-        .agg(F.first("keys").alias("keys"), F.first("odd").alias("odd"))
-    )
-    indexed = keys.select(F.col("h").alias("a"), F.col("odd").alias("odd_a"), F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
-    probing = keys.select(
-        F.col("h").alias("b"), F.col("odd").alias("odd_b"), F.explode(F.slice("keys", edits + 2, 10_000)).alias("probe")
-    ).where("probe is not null")
-    near = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
-    pairs = materialize(
-        indexed.join(probing, (F.col("key") == F.col("probe")) & (F.col("a") != F.col("b")) & near)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    pairs = candidate_pairs(lines, edits)
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct())
     if wanted.count() <= broadcast_rows:
         wanted = F.broadcast(wanted)
     texts = lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
-    texts = materialize(texts)
+    texts = materialize(texts.select("h", "line", _odd_letters().alias("odd")))
     tasks = pairs.count() // pairs_per_task + 1  # few bytes but much work: not to be merged into one task
     return (
-        pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a")
-        .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
+        pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x"), F.col("odd").alias("odd_a")), "a")
+        .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y"), F.col("odd").alias("odd_b")), "b")
+        .where(F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits)
         .repartition(tasks)
         .select("a", "b", edit_distance_within(F.col("x"), F.col("y"), edits).alias("distance"))
         .where("distance is not null")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlens.llm.line_dedup import dedup_lines, edit_distance_within, repeated_lines, similar_lines
+from pitchlens.llm.line_dedup import candidate_pairs, dedup_lines, edit_distance_within, repeated_lines, similar_lines
 
 
 def _edited(rng: random.Random, text: str, edits: int) -> str:
@@ -47,6 +47,23 @@ def test_all_similar_pairs_are_found(spark, edits):
     assert sorted(map(tuple, similar_lines(lines, edits).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_many_copies_that_differ_by_a_word(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(40)]
+    texts = {" ".join(words)}
+    for _ in range(300):
+        at = rng.randint(0, 40)
+        texts.add(" ".join([*words[:at], "".join(rng.choices("abcdefgh", k=4)), *words[at:]]))
+    texts |= {_edited(rng, text, 2) for text in sorted(texts)[:40]}
+    lines = spark.createDataFrame([(t, len(t)) for t in texts], "line string, chars int").withColumn("h", F.xxhash64("line", "chars"))
+    a, b = lines.select(F.col("h").alias("a"), F.col("line").alias("x")), lines.select(F.col("h").alias("b"), F.col("line").alias("y"))
+    want = a.join(b, F.col("a") < F.col("b")).select("a", "b", F.levenshtein("x", "y").alias("d")).where(F.col("d") <= 2).collect()
+    assert sorted(map(tuple, similar_lines(lines, 2).collect())) == sorted(map(tuple, want))
+    assert len(want) >= 40
+    # Not one for each two of the copies, but a few for each.
+    assert candidate_pairs(lines, 2, crowd=8).count() < len(want) + 8 * len(texts)
+
+
 def test_repeats_and_what_stays(spark):
     line, near, other = "All rights are reserved by us.", "All rights are reserved by us!!", "Another line that says much more."
     rows = [(1, f"{line}\nshort\n{other}", 0), (2, f"short\n{near}\nnew and long enough to be judged", 0), (3, line, 0),
